@@ -72,7 +72,10 @@ def lineage_columns(path: Column, lineage_root: str | None) -> tuple[Column, Col
 def typed_rows(raw: DataFrame, corrupt_column: str, lineage_root: str | None, feed_schema: T.StructType):
     """Feed columns, lineage and the malformed-line text from a raw CSV read."""
     source_file, batch = lineage_columns(F.col("_metadata.file_path"), lineage_root)
-    malformed = F.regexp_replace(F.col(corrupt_column), "\r$", "")
+    # Always true, but it references every parsed field: a query that only needs
+    # the malformed text still makes Spark parse (and check) the whole line.
+    all_fields = F.length(F.concat_ws("\u0001", *[F.col(f.name).cast("string") for f in feed_schema.fields])) >= 0
+    malformed = F.when(all_fields, F.regexp_replace(F.col(corrupt_column), "\r$", ""))
     return raw.select(
         *[F.col(f.name) for f in feed_schema.fields],
         source_file.alias("source_file"),
