@@ -1,10 +1,8 @@
 """Version order as a comparable struct.
 
-Spark orders structs field by field with null below any value, so ``max`` of a
-struct whose fields follow the version order picks the first row in "descending,
-nulls last" order. Using an aggregate instead of a window lets Spark combine
-partial maxima on the map side, so a key holding a large share of the rows never
-lands whole in one task.
+Spark orders structs field by field with null below any value, so comparing or
+taking the ``max`` of a struct of the version columns follows "newest first,
+nulls last" order without a window.
 """
 
 from __future__ import annotations
@@ -16,14 +14,5 @@ from feedcurator.spec import FeedSpec
 
 
 def version_struct(spec: FeedSpec, columns) -> Column:
-    """Struct of the version columns only (e.g. source time, ingest time)."""
+    """Struct of the version columns present in ``columns`` (e.g. source time, ingest time)."""
     return F.struct(*[F.col(c).alias(c) for c in spec.version if c in columns])
-
-
-def newest_first_struct(spec: FeedSpec, columns) -> Column:
-    """Struct of every non-key column, version columns first, then tie-breakers.
-
-    Its maximum within a key is the single winning row of that key; rows still
-    equal on the whole struct are identical.
-    """
-    return F.struct(*[F.col(c).alias(c) for c in spec.order_columns(columns)])

@@ -30,14 +30,26 @@ def hard_rules(spec: FeedSpec, as_of: _dt.datetime) -> list[tuple[str, Column]]:
     - the delete flag is null.
     """
     ts = F.col(spec.event_time)
-    in_range = ts.between(F.lit(spec.earliest_valid_time), F.lit(as_of))
+    out_of_range = ts.isNull() | (ts < F.lit(spec.earliest_valid_time)) | (ts > F.lit(as_of))
     return [
         (NULL_PARTY_KEY, F.col(spec.key).isNull()),
-        (INVALID_SOURCE_UPDATED_AT, ~F.coalesce(in_range, F.lit(False))),
+        (INVALID_SOURCE_UPDATED_AT, out_of_range),
         (NULL_IS_DELETED, F.col(spec.delete_flag).isNull()),
     ]
 
 
+def breaks_any(rules: list[tuple[str, Column]]) -> Column:
+    """True when a row breaks at least one rule.
+
+    A plain OR of null tests and comparisons, so Parquet scans can push it down
+    and skip row groups whose statistics rule every break out.
+    """
+    cond = F.lit(False)
+    for _, pred in rules:
+        cond = cond | pred
+    return cond
+
+
 def broken_hard_rules(rules: list[tuple[str, Column]]) -> Column:
     """Array of the codes of the rules a row breaks (empty when it breaks none)."""
     return F.filter(F.array(*[F.when(pred, F.lit(code)) for code, pred in rules]), lambda c: c.isNotNull())

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedcurator.functions.order import newest_first_struct, version_struct
 from feedcurator.spec import PARTY_FEED, FeedSpec
 
 
@@ -14,33 +13,33 @@ def union_by_name(history: DataFrame, deltas: DataFrame) -> DataFrame:
     return history.unionByName(deltas, allowMissingColumns=True)
 
 
+def _newest_first(spec: FeedSpec, columns) -> list:
+    return [F.col(c).desc_nulls_last() for c in spec.order_columns(columns)]
+
+
 def latest_per_key(df: DataFrame, spec: FeedSpec = PARTY_FEED) -> DataFrame:
     """Exactly one row per key: the first in version order.
 
     Version order is the spec's version columns, then its tie-breakers, then any
     other column, all descending with nulls last, so rows still tied are
-    identical. Null keys form one group. Computed as ``max`` of a struct, which
-    Spark pre-aggregates before the shuffle: a hot key reaches the reducer as
-    one partial row per map task instead of all of its versions.
+    identical. Null keys form one group.
+
+    ``row_number() == 1`` is planned as a group limit: each map task first keeps
+    only its newest row per key (a partial ``WindowGroupLimit`` before the
+    shuffle), so a key holding a large share of the rows reaches the reducer as
+    one row per task, never as all of its versions.
     """
-    cols = df.columns
-    order = newest_first_struct(spec, cols)
-    winners = df.groupBy(spec.key).agg(F.max(order).alias("_winner"))
-    return winners.select(spec.key, "_winner.*").select(*cols)
+    w = Window.partitionBy(spec.key).orderBy(*_newest_first(spec, df.columns))
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_per_key_ties(df: DataFrame, spec: FeedSpec = PARTY_FEED) -> DataFrame:
     """Every row tied for newest in its key on the version columns.
 
-    Exact repeats of the newest version are all kept. The newest version per
-    key is a pre-aggregated ``max``; rows are then matched to it with an equi-join
-    whose hot partitions adaptive execution splits.
+    Exact repeats of the newest version are all kept. ``dense_rank() == 1`` is
+    planned as a group limit too: each map task keeps only its rows tied for
+    newest per key before the shuffle.
     """
-    cols = df.columns
-    version = [c for c in spec.version if c in cols]
-    best = df.groupBy(spec.key).agg(F.max(version_struct(spec, cols)).alias("_best"))
-    best = best.select(F.col(spec.key).alias("_key"), *[F.col(f"_best.{c}").alias(f"_best_{c}") for c in version])
-    cond = df[spec.key].eqNullSafe(best["_key"])
-    for c in version:
-        cond = cond & df[c].eqNullSafe(best[f"_best_{c}"])
-    return df.join(best, cond, "inner").select(*[df[c] for c in cols])
+    order = [F.col(c).desc_nulls_last() for c in spec.version if c in df.columns]
+    w = Window.partitionBy(spec.key).orderBy(*order)
+    return df.withColumn("_rk", F.dense_rank().over(w)).where(F.col("_rk") == 1).drop("_rk")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedcurator.functions.rules import broken_hard_rules, hard_rules, quality_flag, soft_rules
+from feedcurator.functions.rules import breaks_any, broken_hard_rules, hard_rules, quality_flag, soft_rules
 from feedcurator.spec import DEFAULT_AS_OF, MALFORMED_ROW, PARTY_FEED, FeedSpec
 
 CLEAN = "CLEAN"
@@ -53,18 +53,18 @@ def quarantine_rows(
     spreads over all reducers.
     """
     cols = [c for c in df.columns if c != malformed_column]
-    flagged = with_broken_rules(df, rule_list(spec, as_of, malformed_column))
+    rules = rule_list(spec, as_of, malformed_column)
     return (
-        flagged.where(F.size("_broken") > 0)
+        with_broken_rules(df.where(breaks_any(rules)), rules)
         .select(*cols, F.explode("_broken").alias("reject_reason"))
         .distinct()
     )
 
 
-def _bad_keys(flagged: DataFrame, spec: FeedSpec) -> DataFrame:
+def _bad_keys(df: DataFrame, rules: list[tuple[str, Column]], spec: FeedSpec) -> DataFrame:
     """Distinct (batch, key) pairs with at least one rejected row; null keys excluded."""
     return (
-        flagged.where((F.size("_broken") > 0) & F.col(spec.key).isNotNull())
+        df.where(breaks_any(rules) & F.col(spec.key).isNotNull())
         .select(F.col(spec.batch).alias("_bk_batch"), F.col(spec.key).alias("_bk_key"))
         .distinct()
         .withColumn("_bk_bad", F.lit(True))
@@ -86,9 +86,10 @@ def classify_rows(
     (batch, key) pair; adaptive execution broadcasts it when it turns out small
     and otherwise joins by shuffle, splitting hot partitions.
     """
-    flagged = with_broken_rules(df, rule_list(spec, as_of, malformed_column))
+    rules = rule_list(spec, as_of, malformed_column)
+    flagged = with_broken_rules(df, rules)
     if withhold_keys:
-        bad = _bad_keys(flagged, spec)
+        bad = _bad_keys(df, rules, spec)
         flagged = flagged.join(
             bad,
             (flagged[spec.batch] == bad["_bk_batch"]) & (flagged[spec.key] == bad["_bk_key"]),
@@ -117,16 +118,13 @@ def gate_stats(
     share of bad rows; ``blocked`` is true when the rate is strictly above the gate.
     """
     gate = spec.reject_rate_gate if gate is None else gate
-    cols = [c for c in df.columns if c != malformed_column]
-    flagged = with_broken_rules(df, rule_list(spec, as_of, malformed_column))
-    rows = flagged.groupBy(spec.batch).agg(
+    rules = rule_list(spec, as_of, malformed_column)
+    rows = df.groupBy(spec.batch).agg(
         F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.size("_broken") > 0).alias("bad_rows"),
+        F.count_if(breaks_any(rules)).alias("bad_rows"),
     )
     pairs = (
-        flagged.where(F.size("_broken") > 0)
-        .select(*cols, F.explode("_broken").alias("_rule"))
-        .distinct()
+        quarantine_rows(df, spec, as_of, malformed_column)
         .groupBy(spec.batch)
         .agg(F.count(F.lit(1)).alias("reject_pairs"))
     )

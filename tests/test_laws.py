@@ -50,9 +50,11 @@ def test_latest_per_key_matches_window_ranking(tables):
     assert bag(dedup.latest_per_key_ties(df)) == bag(dense.where("_r = 1").drop("_r"))
 
 
-def test_latest_per_key_plans_an_aggregate(tables):
-    plan = dedup.latest_per_key(tables["party_deltas"])._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan and "partial_max" in plan
+@pytest.mark.parametrize("op", [dedup.latest_per_key, dedup.latest_per_key_ties])
+def test_newest_rows_are_limited_before_the_shuffle(tables, op):
+    plan = op(tables["party_deltas"])._jdf.queryExecution().executedPlan().toString()
+    below_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
 
 
 @pytest.mark.parametrize("salts", [1, 3, 20])
