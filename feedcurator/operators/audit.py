@@ -314,3 +314,14 @@ SELECT r.batch_date, COALESCE(d.duplicate_key_groups, 0) AS duplicate_key_groups
        COALESCE(q.rejected_rows, 0) AS rejected_rows, COALESCE(q.rejected_in_curated, 0) AS rejected_in_curated
 FROM r CROSS JOIN c LEFT JOIN d ON d.batch_date = r.batch_date LEFT JOIN q ON q.batch_date = r.batch_date
 """
+
+REPORT_TOP_N_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY record_count DESC, party_key ASC NULLS FIRST) AS INTEGER) AS rank,
+       party_key, record_count
+FROM (
+  SELECT party_key, COUNT(*) AS record_count FROM party_deltas
+  WHERE batch_date = (SELECT MIN(batch_date) FROM party_deltas)
+  GROUP BY party_key HAVING COUNT(*) > 1
+)
+QUALIFY rank <= 20
+"""

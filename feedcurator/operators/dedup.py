@@ -43,3 +43,41 @@ def latest_per_key_ties(df: DataFrame, spec: FeedSpec = PARTY_FEED) -> DataFrame
     order = [F.col(c).desc_nulls_last() for c in spec.version if c in df.columns]
     w = Window.partitionBy(spec.key).orderBy(*order)
     return df.withColumn("_rk", F.dense_rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
+
+
+# Reference SQL over the stored tables, used by the tests. Deltas read a missing
+# ingest time as the default run time, 2025-04-01 00:00:00 UTC.
+STAMPED_DELTAS_SQL = """
+SELECT party_key, source_updated_at, name, dob, country, is_deleted,
+       COALESCE(ingested_at, TIMESTAMPTZ '2025-04-01 00:00:00+00') AS ingested_at, batch_date, source_file
+FROM party_deltas
+"""
+
+VERSION_ORDER_SQL = (
+    "source_updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST, is_deleted DESC NULLS LAST, "
+    "name DESC NULLS LAST, dob DESC NULLS LAST, country DESC NULLS LAST, batch_date DESC NULLS LAST, "
+    "source_file DESC NULLS LAST"
+)
+
+LATEST_PER_KEY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY party_key ORDER BY {VERSION_ORDER_SQL}) AS rn
+  FROM ({STAMPED_DELTAS_SQL})
+) WHERE rn = 1
+"""
+
+LATEST_PER_KEY_TIES_SQL = f"""
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY party_key
+                               ORDER BY source_updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST) AS rk
+  FROM ({STAMPED_DELTAS_SQL})
+) WHERE rk = 1
+"""
+
+UNION_BY_NAME_SQL = """
+SELECT *, CAST(NULL AS VARCHAR) AS batch_date, CAST(NULL AS VARCHAR) AS source_file FROM party_curated
+UNION ALL
+SELECT * FROM party_deltas
+"""
+
+STAMP_INGEST_TIME_SQL = STAMPED_DELTAS_SQL

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcurator.functions.order import version_struct
-from feedcurator.operators.dedup import latest_per_key, union_by_name
+from feedcurator.operators.dedup import STAMPED_DELTAS_SQL, VERSION_ORDER_SQL, latest_per_key, union_by_name
+from feedcurator.operators.joins import hot_key_join
 from feedcurator.spec import PARTY_FEED, FeedSpec
 
 
@@ -20,20 +21,21 @@ def stale_updates(deltas: DataFrame, curated: DataFrame, spec: FeedSpec = PARTY_
     """Delta rows whose (source time, ingest time) is strictly below the current version of their key.
 
     ``deltas`` should already carry stamped ingest times. The current version
-    per key is a pre-aggregated struct max (nulls lowest), one row per key.
+    per key is a pre-aggregated struct max (nulls lowest), one row per key; hot
+    delta keys are salted in the join.
     """
     cur = (
         curated.where(F.col(spec.key).isNotNull())
         .groupBy(spec.key)
         .agg(F.max(version_struct(spec, curated.columns)).alias("_cur"))
-        .select(F.col(spec.key).alias("_ck"), "_cur")
     )
     mine = version_struct(spec, deltas.columns)
     lag = F.floor(
         (F.unix_seconds(F.col(f"_cur.{spec.event_time}")) - F.unix_seconds(F.col(spec.event_time))) / F.lit(86400)
     ).cast("bigint")
+    rows = deltas.select(spec.key, spec.batch, *spec.version)
     return (
-        deltas.join(cur, deltas[spec.key] == cur["_ck"], "inner")
+        hot_key_join(rows, cur, spec.key)
         .where(mine < F.col("_cur"))
         .select(
             spec.key,
@@ -133,3 +135,62 @@ def curated_change_summary(curated: DataFrame, deltas: DataFrame, spec: FeedSpec
         .otherwise(F.lit("UNCHANGED"))
     )
     return joined.select(spec.key, change.alias("change"))
+
+
+# Reference SQL over the stored tables, used by the tests.
+STALE_UPDATES_SQL = f"""
+WITH s AS ({STAMPED_DELTAS_SQL}),
+c AS (
+  SELECT party_key, source_updated_at, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY party_key
+                                 ORDER BY source_updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST) AS rn
+    FROM party_curated WHERE party_key IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT s.party_key, s.batch_date, s.source_updated_at, c.source_updated_at AS curated_source_updated_at,
+       CAST(floor((epoch(c.source_updated_at) - epoch(s.source_updated_at)) / 86400) AS BIGINT) AS lag_days
+FROM s JOIN c ON s.party_key = c.party_key
+WHERE (s.source_updated_at IS NULL AND c.source_updated_at IS NOT NULL)
+   OR s.source_updated_at < c.source_updated_at
+   OR (s.source_updated_at IS NOT DISTINCT FROM c.source_updated_at AND s.ingested_at < c.ingested_at)
+"""
+
+_BEFORE_SQL = f"""
+SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY party_key ORDER BY {VERSION_ORDER_SQL}) AS rn
+  FROM (SELECT *, CAST(NULL AS VARCHAR) AS batch_date, CAST(NULL AS VARCHAR) AS source_file FROM party_curated)
+) WHERE rn = 1
+"""
+
+_AFTER_SQL = f"""
+SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY party_key ORDER BY {VERSION_ORDER_SQL}) AS rn
+  FROM (
+    SELECT *, CAST(NULL AS VARCHAR) AS batch_date, CAST(NULL AS VARCHAR) AS source_file FROM party_curated
+    UNION ALL SELECT * FROM ({STAMPED_DELTAS_SQL})
+  )
+) WHERE rn = 1
+"""
+
+COUNTRY_MOVES_SQL = f"""
+WITH b AS ({_BEFORE_SQL}), a AS ({_AFTER_SQL})
+SELECT a.party_key, b.country AS old_country, a.country AS new_country
+FROM a JOIN b ON a.party_key = b.party_key
+WHERE a.country IS DISTINCT FROM b.country
+"""
+
+CURATED_CHANGE_SUMMARY_SQL = f"""
+WITH b AS ({_BEFORE_SQL}), a AS ({_AFTER_SQL})
+SELECT a.party_key,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM b WHERE b.party_key IS NOT DISTINCT FROM a.party_key) THEN 'INSERTED'
+       ELSE (SELECT CASE
+         WHEN COALESCE(a.is_deleted, false) AND NOT COALESCE(b.is_deleted, false) THEN 'DELETED'
+         WHEN COALESCE(b.is_deleted, false) AND NOT COALESCE(a.is_deleted, false) THEN 'REVIVED'
+         WHEN a.source_updated_at IS DISTINCT FROM b.source_updated_at OR a.name IS DISTINCT FROM b.name
+           OR a.dob IS DISTINCT FROM b.dob OR a.country IS DISTINCT FROM b.country
+           OR a.is_deleted IS DISTINCT FROM b.is_deleted OR a.ingested_at IS DISTINCT FROM b.ingested_at
+           THEN 'UPDATED'
+         ELSE 'UNCHANGED' END
+         FROM b WHERE b.party_key IS NOT DISTINCT FROM a.party_key) END AS change
+FROM a
+"""

@@ -5,8 +5,9 @@
 - :func:`salted_join` spreads a hot key of the large side over ``salt_factor``
   tasks by hashing each large row to one salt and copying each small row once
   per salt; it matches exactly the pairs of the plain join.
-- :func:`skewed_key_join` is the plain equi-join with adaptive skew handling,
-  for joins where both sides are large.
+- :func:`hot_key_join` finds the few keys holding more than a given share of the
+  large side, salts only those and joins the rest plainly; for joins where
+  both sides are large (:func:`skewed_key_join`).
 """
 
 from __future__ import annotations
@@ -79,18 +80,84 @@ def salted_join(
     return joined.select(*[salted_large[c] for c in large.columns], *[salted_small[c] for c in others])
 
 
-def skewed_key_join(deltas: DataFrame, curated: DataFrame, key: str = "party_key", time_column: str = "source_updated_at"):
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
+    """Non-null values of ``key`` holding more than ``min_share`` of the rows.
+
+    Counts are combined map-side before the shuffle; at most ``1 / min_share``
+    values can qualify, so the list brought to the driver is bounded.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = F.broadcast(df.agg(F.count(F.lit(1)).alias("_total")))
+    hot = counts.crossJoin(total).where(F.col("_n") > F.lit(min_share) * F.col("_total")).select(key)
+    return [r[0] for r in hot.collect()]
+
+
+def hot_key_join(
+    large: DataFrame,
+    small: DataFrame,
+    large_key: str,
+    small_key: str | None = None,
+    salt_factor: int = SALT_FACTOR,
+    min_share: float = 0.01,
+    hot: list | None = None,
+) -> DataFrame:
+    """Inner equi-join where both sides may be large and a few keys are hot.
+
+    Rows of keys holding more than ``min_share`` of ``large`` go through
+    :func:`salted_join` (spread over ``salt_factor`` tasks, with only those keys'
+    small rows copied); all other rows take a plain shuffle join. Output layout
+    as :func:`broadcast_join`. Null keys never match.
+    """
+    small_key = small_key or large_key
+    hot = hot_keys(large, large_key, min_share) if hot is None else hot
+    others = [c for c in small.columns if c != small_key]
+    if not hot:
+        right = small.withColumnRenamed(small_key, "_sk")
+        joined = large.join(right, large[large_key] == right["_sk"], "inner")
+        return joined.select(*[large[c] for c in large.columns], *others)
+    hot_large = large.where(F.col(large_key).isin(hot))
+    hot_small = small.where(F.col(small_key).isin(hot))
+    cold_large = large.where(~F.col(large_key).isin(hot))
+    cold_small = small.where(~F.col(small_key).isin(hot)).withColumnRenamed(small_key, "_sk")
+    cold = cold_large.join(cold_small, cold_large[large_key] == cold_small["_sk"], "inner").select(
+        *[cold_large[c] for c in large.columns], *others
+    )
+    salted = salted_join(hot_large, hot_small, large_key, small_key, salt_factor)
+    return salted.unionByName(cold)
+
+
+def skewed_key_join(
+    deltas: DataFrame,
+    curated: DataFrame,
+    key: str = "party_key",
+    time_column: str = "source_updated_at",
+    salt_factor: int = SALT_FACTOR,
+    min_share: float = 0.01,
+) -> DataFrame:
     """Raw rows joined to current rows of the same key, with whether the raw version is newer.
 
-    Both sides can be large, so neither is broadcast: the sort-merge join's hot
-    partitions are split by adaptive execution's skew-join handling, which
-    replicates only the matching slice of the other side.
+    Both sides can be large, so neither is broadcast; keys holding more than
+    ``min_share`` of the raw rows are salted over ``salt_factor`` tasks.
     """
-    cur = curated.select(F.col(key).alias("_ck"), F.col(time_column).alias("curated_source_updated_at"))
-    return deltas.join(cur, deltas[key] == cur["_ck"], "inner").select(
-        deltas[key],
+    cur = curated.select(F.col(key), F.col(time_column).alias("curated_source_updated_at"))
+    left = deltas.select(key, "batch_date", time_column)
+    return hot_key_join(left, cur, key, key, salt_factor, min_share).select(
+        key,
         "batch_date",
-        deltas[time_column],
+        time_column,
         "curated_source_updated_at",
         (F.col(time_column) > F.col("curated_source_updated_at")).alias("is_newer"),
     )
+
+
+# Reference SQL over the stored tables, used by the tests.
+COUNTRY_ENRICHMENT_SQL = """
+SELECT d.*, c.country_name, c.region, c.allowed
+FROM party_deltas d JOIN country_codes c ON d.country = c.code
+"""
+
+SKEWED_KEY_JOIN_SQL = """
+SELECT d.party_key, d.batch_date, d.source_updated_at, c.source_updated_at AS curated_source_updated_at,
+       d.source_updated_at > c.source_updated_at AS is_newer
+FROM party_deltas d JOIN party_curated c ON d.party_key = c.party_key
+"""

@@ -254,7 +254,7 @@ def soft_validation(df: DataFrame, spec: FeedSpec = PARTY_FEED) -> SoftValidatio
 
 # Reference SQL over ``party_deltas`` with the default run time and rules, used by the tests.
 _ALLOWED_SQL = ", ".join(f"'{c}'" for c in PARTY_FEED.allowed_countries)
-_STAMPED_SQL = """
+VALIDATION_CTES_SQL = """
 s AS (
   SELECT party_key, source_updated_at, name, dob, country, is_deleted,
          COALESCE(ingested_at, TIMESTAMPTZ '2025-04-01 00:00:00+00') AS ingested_at, batch_date, source_file
@@ -281,20 +281,20 @@ s AS (
 )
 """
 
-QUARANTINE_ROWS_SQL = "WITH " + _STAMPED_SQL + "SELECT DISTINCT * FROM r"
+QUARANTINE_ROWS_SQL = "WITH " + VALIDATION_CTES_SQL + "SELECT DISTINCT * FROM r"
 
-HARD_VALIDATION_SQL = "WITH " + _STAMPED_SQL + "SELECT * FROM d"
+HARD_VALIDATION_SQL = "WITH " + VALIDATION_CTES_SQL + "SELECT * FROM d"
 
 WITHHELD_ROWS_SQL = (
     "WITH "
-    + _STAMPED_SQL
+    + VALIDATION_CTES_SQL
     + """SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at, batch_date, source_file
 FROM d WHERE disposition = 'WITHHELD'"""
 )
 
 REJECT_RATE_GATE_SQL = (
     "WITH "
-    + _STAMPED_SQL
+    + VALIDATION_CTES_SQL
     + """, b AS (
   SELECT batch_date, COUNT(*) AS input_rows, COUNT(*) FILTER (WHERE disposition = 'REJECTED') AS bad_rows
   FROM d GROUP BY batch_date
@@ -307,7 +307,7 @@ FROM b LEFT JOIN pairs p ON p.batch_date = b.batch_date"""
 
 ROW_DISPOSITION_COUNTS_SQL = (
     "WITH "
-    + _STAMPED_SQL
+    + VALIDATION_CTES_SQL
     + """, b AS (
   SELECT batch_date, COUNT(*) AS input_rows,
          COUNT(*) FILTER (WHERE disposition = 'CLEAN') AS clean_rows,
@@ -338,3 +338,21 @@ SELECT batch_date,
 FROM rates
 WHERE rate > CASE rule WHEN 'UNKNOWN_COUNTRY' THEN 0.01 ELSE 0.10 END
 """
+
+_FLAG_SQL = (
+    f"CASE WHEN country IS NULL OR country NOT IN ({_ALLOWED_SQL}) THEN 'UNKNOWN_COUNTRY' "
+    "WHEN name IS NULL THEN 'MISSING_NAME' END"
+)
+
+QUALITY_FLAG_SQL = f"SELECT *, {_FLAG_SQL} AS quality_flag FROM party_curated"
+
+SOFT_VALIDATION_SQL = f"SELECT *, {_FLAG_SQL} AS quality_flag FROM party_deltas"
+
+VALIDATE_FIRST_BATCH_SQL = (
+    "WITH "
+    + VALIDATION_CTES_SQL
+    + f"""
+SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at, batch_date, source_file,
+       {_FLAG_SQL} AS quality_flag
+FROM d WHERE disposition = 'CLEAN' AND batch_date = (SELECT MIN(batch_date) FROM party_deltas)"""
+)

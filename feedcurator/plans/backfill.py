@@ -86,3 +86,34 @@ def sequential_backfill(
         statuses.append((batch, MERGED_STATUS))
     status = spark.createDataFrame(statuses, f"{spec.batch} string, status string")
     return BackfillRun(store.read(current), status)
+
+
+def _backfill_sql() -> str:
+    from feedcurator.operators.dedup import VERSION_ORDER_SQL
+    from feedcurator.operators.validation import VALIDATION_CTES_SQL
+
+    return (
+        "WITH "
+        + VALIDATION_CTES_SQL
+        + f""", g AS (
+  SELECT b.batch_date, COALESCE(p.reject_pairs, 0) / b.n > 0.05 AS blocked
+  FROM (SELECT batch_date, COUNT(*) AS n FROM s GROUP BY batch_date) b
+  LEFT JOIN pairs p ON p.batch_date = b.batch_date
+), first_blocked AS (SELECT MIN(batch_date) AS b FROM g WHERE blocked),
+clean AS (
+  SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at, batch_date, source_file
+  FROM d WHERE disposition = 'CLEAN'
+    AND batch_date < COALESCE((SELECT b FROM first_blocked), '9999-12-31')
+)
+SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY party_key ORDER BY {VERSION_ORDER_SQL}) AS rn
+  FROM (
+    SELECT *, CAST(NULL AS VARCHAR) AS batch_date, CAST(NULL AS VARCHAR) AS source_file FROM party_curated
+    UNION ALL SELECT * FROM clean
+  )
+) WHERE rn = 1"""
+    )
+
+
+# Reference SQL: one merge of the clean rows of every batch before the first blocked one.
+SEQUENTIAL_BACKFILL_SQL = _backfill_sql()

@@ -62,3 +62,7 @@ def compact_files(
         .parquet(output_path)
     )
     return output_path
+
+
+# Reference SQL over the stored tables, used by the tests: compaction changes no row.
+COMPACT_FILES_SQL = "SELECT * FROM party_deltas"

@@ -40,3 +40,9 @@ def filter_batch(df: DataFrame, batch_date: str | None, batch_column: str = "bat
     if batch_date is None:
         return df
     return df.where(F.col(batch_column) == F.lit(batch_date))
+
+
+# Reference SQL over the stored tables, used by the tests: the earliest batch.
+CATALOG_SCAN_FIRST_BATCH_SQL = """
+SELECT * FROM party_deltas WHERE batch_date = (SELECT MIN(batch_date) FROM party_deltas)
+"""

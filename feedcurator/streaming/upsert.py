@@ -56,3 +56,24 @@ def stream_upsert(
     """Merge everything available on ``stream`` and return the current table."""
     start_stream_upsert(stream, store, checkpoint, as_of, spec).awaitTermination()
     return store.read_latest()
+
+
+# Reference SQL over the stored tables, used by the tests: history merged with
+# every delta row that breaks no hard rule, whatever the micro-batches were.
+STREAM_UPSERT_SQL = """
+SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY party_key ORDER BY source_updated_at DESC NULLS LAST,
+    ingested_at DESC NULLS LAST, is_deleted DESC NULLS LAST, name DESC NULLS LAST, dob DESC NULLS LAST,
+    country DESC NULLS LAST, batch_date DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+  FROM (
+    SELECT *, CAST(NULL AS VARCHAR) AS batch_date, CAST(NULL AS VARCHAR) AS source_file FROM party_curated
+    UNION ALL
+    SELECT party_key, source_updated_at, name, dob, country, is_deleted,
+           COALESCE(ingested_at, TIMESTAMPTZ '2025-04-01 00:00:00+00') AS ingested_at, batch_date, source_file
+    FROM party_deltas
+    WHERE party_key IS NOT NULL AND is_deleted IS NOT NULL AND source_updated_at IS NOT NULL
+      AND source_updated_at >= TIMESTAMPTZ '2000-01-01 00:00:00+00'
+      AND source_updated_at <= TIMESTAMPTZ '2025-04-01 00:00:00+00'
+  )
+) WHERE rn = 1
+"""

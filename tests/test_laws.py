@@ -135,3 +135,13 @@ def test_union_by_name_keeps_every_row(tables):
     u = dedup.union_by_name(tables["party_curated"], tables["party_deltas"])
     assert u.count() == tables["party_curated"].count() + tables["party_deltas"].count()
     assert u.columns == [*FEED_COLUMNS, "batch_date", "source_file"]
+
+
+def test_hot_key_join_equals_plain_join(tables):
+    raw, cur = tables["party_deltas"], tables["party_curated"]
+    plain = raw.join(cur.select("party_key", F.col("source_updated_at").alias("c")), "party_key")
+    assert "PK000000000000" in joins.hot_keys(raw, "party_key", 0.01)
+    got = joins.hot_key_join(raw, cur.select("party_key", F.col("source_updated_at").alias("c")), "party_key")
+    assert bag(got.select(*plain.columns)) == bag(plain)
+    direct = joins.skewed_key_join(raw, cur)
+    assert direct.count() == plain.count()
