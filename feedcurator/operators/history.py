@@ -17,6 +17,24 @@ def merge_current(history: DataFrame, deltas: DataFrame, spec: FeedSpec = PARTY_
     return merged.select(*spec.feed_columns)
 
 
+def merge_touched(history: DataFrame, deltas: DataFrame, spec: FeedSpec = PARTY_FEED) -> tuple[DataFrame, DataFrame]:
+    """(untouched, merged) parts of merging ``deltas`` into a one-row-per-key ``history``.
+
+    Only keys present in the deltas are re-ranked: ``untouched`` is history minus
+    those keys (an anti join on the distinct delta keys, which adaptive execution
+    broadcasts when they are few, so history is not shuffled), ``merged`` the
+    winners over history rows of those keys and the deltas. Their union equals
+    :func:`merge_current` whenever history holds one row per key, as every
+    snapshot written by a merge does. Null keys form one group.
+    """
+    keys = deltas.select(F.col(spec.key).alias("_tk")).distinct()
+    cond = history[spec.key].eqNullSafe(keys["_tk"])
+    untouched = history.join(keys, cond, "left_anti").select(*spec.feed_columns)
+    touched = history.join(keys, cond, "left_semi")
+    merged = latest_per_key(union_by_name(touched, deltas), spec).select(*spec.feed_columns)
+    return untouched, merged
+
+
 def stale_updates(deltas: DataFrame, curated: DataFrame, spec: FeedSpec = PARTY_FEED) -> DataFrame:
     """Delta rows whose (source time, ingest time) is strictly below the current version of their key.
 

@@ -3,8 +3,9 @@
 The gate verdicts of all batches come from one aggregation, and the clean rows
 of every batch are computed once and written to a work table partitioned by
 batch, which cuts lineage and lets each step read only its own batch. Each
-merged batch then commits a new snapshot and a ledger marker, so a stopped run
-restarts after the last merged batch.
+merged batch then re-ranks only the keys it touches and commits a new snapshot
+tagged with the batch date once complete, so a stopped run restarts after the
+last merged batch.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcurator.functions.rules import stamp_ingest_time
-from feedcurator.operators.history import merge_current
+from feedcurator.operators.dedup import latest_per_key
+from feedcurator.operators.history import merge_touched
 from feedcurator.operators.validation import CLEAN, classify_rows, gate_stats
-from feedcurator.sinks.ledger import MERGED, Ledger, committed_markers
 from feedcurator.sinks.snapshots import SnapshotStore, path_exists
 from feedcurator.spec import DEFAULT_AS_OF, PARTY_FEED, FeedSpec
 
@@ -48,7 +49,6 @@ def sequential_backfill(
     (MERGED, BLOCKED or NOT_REACHED). Equals one merge of the clean rows of all
     batches before the first blocked one.
     """
-    ledger = Ledger(spark, f"{store.root}/_ledger")
     clean_path = f"{store.root}/_clean"
     stamped = stamp_ingest_time(raw, as_of, spec)
     verdicts = [
@@ -58,12 +58,12 @@ def sequential_backfill(
     if not path_exists(spark, f"{clean_path}/_SUCCESS"):
         clean = classify_rows(stamped, spec, as_of).where(F.col("disposition") == CLEAN).select(*raw.columns)
         clean.write.mode("overwrite").partitionBy(spec.batch).parquet(clean_path)
-    done = {r[0] for r in committed_markers(ledger.markers(), MERGED).select(spec.batch).collect()}
+    done = set(store.tags().values())
 
     statuses = []
     current = store.latest_committed()
     if current is None:
-        current = store.commit(history.select(*spec.feed_columns))
+        current = store.commit(latest_per_key(history, spec).select(*spec.feed_columns))
     stopped = False
     for batch, blocked in verdicts:
         if stopped:
@@ -74,15 +74,14 @@ def sequential_backfill(
             stopped = True
             continue
         if batch not in done:
-            rows = (
-                spark.read.schema(raw.schema)
-                .parquet(clean_path)
-                .where(F.col(spec.batch) == F.lit(batch))
-                .select(*raw.columns)
-            )
-            merged = merge_current(store.read(current), rows, spec)
-            current = store.commit(merged)
-            ledger.record(batch, MERGED)
+            batch_path = f"{clean_path}/{spec.batch}={batch}"
+            if path_exists(spark, batch_path):
+                rows = spark.read.schema(raw.schema).parquet(batch_path).withColumn(spec.batch, F.lit(batch))
+                rows = rows.select(*raw.columns)
+            else:
+                rows = spark.createDataFrame([], raw.schema)
+            current = store.commit_merge(*merge_touched(store.read(current), rows, spec))
+            store.tag(current, batch)
         statuses.append((batch, MERGED_STATUS))
     status = spark.createDataFrame(statuses, f"{spec.batch} string, status string")
     return BackfillRun(store.read(current), status)

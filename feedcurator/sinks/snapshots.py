@@ -95,14 +95,18 @@ class SnapshotStore:
         path = self.latest_committed()
         return self.empty() if path is None else self.read(path)
 
-    def commit(self, df: DataFrame, rows_per_file: int | None = None) -> str:
-        """Write ``df`` as the next snapshot and return its path once complete."""
+    def commit(self, df: DataFrame, rows_per_file: int | None = None, rebalance: bool = True) -> str:
+        """Write ``df`` as the next snapshot and return its path once complete.
+
+        With ``rebalance`` (the default), rows are rebalanced on the partition
+        columns first: one writer per partition value unless adaptive execution
+        splits a large one, instead of every task writing a file into every value.
+        Pass False when ``df`` is already laid out (see :meth:`commit_merge`).
+        """
         existing = self.versions()
         path = self.path_of((existing[-1] if existing else 0) + 1)
         rows = df.select(*[f.name for f in self.schema.fields])
-        if self.partition_by:
-            # One writer per partition value unless adaptive execution splits a
-            # large one, instead of every task writing a file into every value.
+        if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("errorifexists")
         if rows_per_file:
@@ -111,3 +115,46 @@ class SnapshotStore:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
         return path
+
+    def commit_merge(self, untouched: DataFrame, merged: DataFrame, rows_per_file: int | None = None) -> str:
+        """Commit a merge given as rows kept as they were plus re-ranked rows.
+
+        Rows kept from the previous snapshot are read from files that each hold
+        one partition value, so they are written back without a shuffle; only
+        the re-ranked rows are rebalanced on the partition columns.
+        """
+        cols = [f.name for f in self.schema.fields]
+        moved = merged.select(*cols)
+        if self.partition_by:
+            moved = moved.hint("rebalance", *self.partition_by)
+        return self.commit(untouched.select(*cols).unionByName(moved), rows_per_file, rebalance=False)
+
+    def tag(self, path: str, text: str) -> None:
+        """Record ``text`` in a ``_TAG`` file inside a committed snapshot.
+
+        Written through the file system API after the snapshot is complete, so a
+        tag is only ever found on a whole snapshot.
+        """
+        fs, p = hadoop_fs(self.spark, f"{path}/_TAG")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def tags(self) -> dict[str, str]:
+        """Tag text of every committed snapshot that has one, by snapshot path."""
+        jvm = self.spark.sparkContext._jvm
+        out = {}
+        for v in self.versions():
+            path = self.path_of(v)
+            if not self.is_committed(v) or not path_exists(self.spark, f"{path}/_TAG"):
+                continue
+            fs, p = hadoop_fs(self.spark, f"{path}/_TAG")
+            stream = fs.open(p)
+            try:
+                data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            out[path] = str(data)
+        return out

@@ -2,8 +2,10 @@
 
 No watermark: versions of any age are accepted, because the merge keeps the
 newest version per key whatever order rows arrive in. Each micro-batch drops
-rows breaking a hard rule, merges the rest into the newest snapshot and commits
-a complete new snapshot. Merging is idempotent, so a micro-batch replayed after
+rows breaking a hard rule, merges the rest into the newest snapshot (re-ranking
+only the keys it touches; the store must hold one row per key, see
+:func:`feedcurator.plans.upsert.seed_current`) and commits a complete new
+snapshot. Merging is idempotent, so a micro-batch replayed after
 a restart leaves the table unchanged.
 """
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedcurator.functions.rules import broken_hard_rules, hard_rules, stamp_ingest_time
-from feedcurator.operators.history import merge_current
+from feedcurator.operators.history import merge_touched
 from feedcurator.sinks.snapshots import SnapshotStore
 from feedcurator.spec import DEFAULT_AS_OF, PARTY_FEED, FeedSpec
 
@@ -38,7 +40,7 @@ def start_stream_upsert(
     """Start merging ``stream`` (a streaming DataFrame of deltas) into ``store``."""
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        store.commit(merge_current(store.read_latest(), batch, spec))
+        store.commit_merge(*merge_touched(store.read_latest(), batch, spec))
 
     writer = valid_rows(stream, as_of, spec).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

@@ -145,3 +145,17 @@ def test_hot_key_join_equals_plain_join(tables):
     assert bag(got.select(*plain.columns)) == bag(plain)
     direct = joins.skewed_key_join(raw, cur)
     assert direct.count() == plain.count()
+
+
+def test_incremental_merge_equals_full_merge(spark, tables, scratch):
+    from feedcurator.operators.history import merge_touched
+    from feedcurator.sinks.snapshots import SnapshotStore
+
+    hist = dedup.latest_per_key(tables["party_curated"]).select(*FEED_COLUMNS)
+    deltas = stamp_ingest_time(tables["party_deltas"], DEFAULT_AS_OF, PARTY_FEED)
+    untouched, merged = merge_touched(hist, deltas)
+    assert bag(untouched.unionByName(merged)) == bag(merge_current(hist, deltas))
+    store = SnapshotStore(spark, f"{scratch}/inc")
+    store.commit(hist)
+    path = store.commit_merge(*merge_touched(store.read_latest(), deltas))
+    assert bag(store.read(path)) == bag(merge_current(hist, deltas))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedcurator.operators.history import merge_current
 from feedcurator.plans import backfill, daily
-from feedcurator.plans.upsert import full_rebuild, passing_clean_rows
+from feedcurator.plans.upsert import full_rebuild, passing_clean_rows, seed_current
 from feedcurator.sinks.ledger import Ledger
 from feedcurator.sinks.quarantine import read_quarantine
 from feedcurator.sinks.snapshots import SnapshotStore
@@ -48,7 +48,7 @@ def test_daily_run_merges_then_skips(spark, data_dir, scratch):
     p = paths(scratch)
     land(data_dir, p.landing, BATCHES[:1])
     curated = read_table(spark, f"{data_dir}/sf0.01", "party_curated")
-    SnapshotStore(spark, p.snapshots).commit(curated)
+    seed_current(SnapshotStore(spark, p.snapshots), curated)
     status = daily.daily_batch_run(spark, p, BATCHES[0]).first()
     assert status["status"] == "MERGED"
     typed = csv_feed.read_landed(spark, p.landing, BATCHES[0], p.lineage_root)
@@ -69,14 +69,14 @@ def test_resume_after_staging_only_merges(spark, data_dir, scratch):
     p = paths(scratch)
     land(data_dir, p.landing, BATCHES[:1])
     curated = read_table(spark, f"{data_dir}/sf0.01", "party_curated")
-    SnapshotStore(spark, p.snapshots).commit(curated)
+    seed_current(SnapshotStore(spark, p.snapshots), curated)
     staged = daily.checkpointed_staging(spark, p, BATCHES[0])
     assert staged.count() > 0
     assert daily.checkpointed_staging(spark, p, BATCHES[0]).count() == 0
     resumed = daily.daily_batch_run(spark, p, BATCHES[0]).first()
     q = paths(f"{scratch}/straight")
     land(data_dir, q.landing, BATCHES[:1])
-    SnapshotStore(spark, q.snapshots).commit(curated)
+    seed_current(SnapshotStore(spark, q.snapshots), curated)
     straight = daily.daily_batch_run(spark, q, BATCHES[0]).first()
     assert resumed.asDict() == straight.asDict()
     assert bag(SnapshotStore(spark, p.snapshots).read_latest()) == bag(SnapshotStore(spark, q.snapshots).read_latest())
@@ -143,7 +143,7 @@ def test_stream_upsert_matches_batch_merge(spark, data_dir, scratch):
     stream = spark.readStream.schema(STAGED_SCHEMA).option("maxFilesPerTrigger", 25).parquet(f"{scratch}/src")
     store = SnapshotStore(spark, f"{scratch}/cur")
     hist = read_table(spark, f"{data_dir}/sf0.01", "party_curated")
-    store.commit(hist)
+    seed_current(store, hist)
     got = upsert.stream_upsert(spark, stream, store, f"{scratch}/cp")
     assert len(store.versions()) > 2
     assert bag(got) == bag(merge_current(hist, upsert.valid_rows(raw)))
