@@ -169,3 +169,35 @@ def test_stream_quarantine_routes_every_line_once(spark, data_dir, scratch):
     q = ingest.read_stream_quarantine(spark, f"{scratch}/q").select(*clean_cols, "reject_reason")
     expected = flagged.select(*clean_cols, F.explode("_b").alias("reject_reason"))
     assert bag(q) == bag(expected)
+
+
+def test_resume_pending_repeats_nothing(spark, data_dir, scratch):
+    p = paths(scratch)
+    land(data_dir, p.landing, BATCHES[:2])
+    seed_current(SnapshotStore(spark, p.snapshots), read_table(spark, f"{data_dir}/sf0.01", "party_curated"))
+    daily.checkpointed_staging(spark, p, BATCHES[0])
+    first = {r["batch_date"]: r["status"] for r in daily.resume_pending(spark, p, list(BATCHES[:2])).collect()}
+    assert set(first.values()) <= {"MERGED", "BLOCKED"}
+    store = SnapshotStore(spark, p.snapshots)
+    table = bag(store.read_latest())
+    quarantine = bag(read_quarantine(spark, p.quarantine))
+    again = {r["batch_date"]: r["status"] for r in daily.resume_pending(spark, p, list(BATCHES[:2])).collect()}
+    assert all(again[b] == "SKIPPED" for b, s in first.items() if s == "MERGED")
+    assert bag(store.read_latest()) == table and bag(read_quarantine(spark, p.quarantine)) == quarantine
+
+
+def test_stream_upsert_restart_repeats_no_effect(spark, data_dir, scratch):
+    raw = read_table(spark, f"{data_dir}/sf0.01", "party_deltas")
+    raw.write.partitionBy("batch_date").parquet(f"{scratch}/src")
+    hist = read_table(spark, f"{data_dir}/sf0.01", "party_curated")
+    store = SnapshotStore(spark, f"{scratch}/cur")
+    seed_current(store, hist)
+
+    def stream():
+        return spark.readStream.schema(STAGED_SCHEMA).option("maxFilesPerTrigger", 10).parquet(f"{scratch}/src")
+
+    q = upsert.start_stream_upsert(stream(), store, f"{scratch}/cp", available_now=False)
+    time.sleep(4)
+    q.stop()
+    got = upsert.stream_upsert(spark, stream(), store, f"{scratch}/cp")
+    assert bag(got) == bag(merge_current(hist, upsert.valid_rows(raw)))

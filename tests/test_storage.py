@@ -85,3 +85,12 @@ def test_ledger_counts_only_committed_markers(spark, scratch):
     assert pend == {"2025-01-02": (1, 2)}
     plan = {r["batch_date"]: r["action"] for r in resume_plan(lines, ledger.markers()).collect()}
     assert plan == {"2025-01-01": "MERGE", "2025-01-02": "STAGE_AND_MERGE"}
+
+
+def test_batch_date_is_bound_as_a_value(spark, data_dir):
+    from feedcurator.sources.tables import scan_batch
+
+    read_table(spark, f"{data_dir}/sf0.001", "party_deltas").createOrReplaceTempView("raw_feed")
+    # Made-up hostile value: must match no row rather than change the query.
+    assert scan_batch(spark, "raw_feed", "2025-01-01' OR '1'='1").count() == 0
+    assert scan_batch(spark, "raw_feed", "2025-01-01").count() > 0
