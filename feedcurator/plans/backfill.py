@@ -11,6 +11,7 @@ last merged batch.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from feedcurator.functions.rules import stamp_ingest_time
 from feedcurator.operators.dedup import latest_per_key
 from feedcurator.operators.history import merge_touched
 from feedcurator.operators.validation import CLEAN, classify_rows, gate_stats
-from feedcurator.sinks.snapshots import SnapshotStore, path_exists
+from feedcurator.sinks.snapshots import SnapshotStore, list_children, path_exists
 from feedcurator.spec import DEFAULT_AS_OF, PARTY_FEED, FeedSpec
 
 MERGED_STATUS = "MERGED"
@@ -28,6 +29,14 @@ BLOCKED_STATUS = "BLOCKED"
 NOT_REACHED = "NOT_REACHED"
 
 
+def _complete_work_table(spark: SparkSession, root: str) -> str | None:
+    """A clean-rows work table left complete by an earlier run, if any."""
+    for name, is_dir in sorted(list_children(spark, root)):
+        if is_dir and name.startswith("_clean-") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            return f"{root}/{name}"
+    return None
+
+
 class BackfillRun(NamedTuple):
     table: DataFrame
     status: DataFrame
@@ -49,15 +58,16 @@ def sequential_backfill(
     (MERGED, BLOCKED or NOT_REACHED). Equals one merge of the clean rows of all
     batches before the first blocked one.
     """
-    clean_path = f"{store.root}/_clean"
     stamped = stamp_ingest_time(raw, as_of, spec)
     verdicts = [
         (r[spec.batch], bool(r["blocked"]))
         for r in gate_stats(stamped, spec, as_of, gate).select(spec.batch, "blocked").orderBy(spec.batch).collect()
     ]
-    if not path_exists(spark, f"{clean_path}/_SUCCESS"):
+    clean_path = _complete_work_table(spark, store.root)
+    if clean_path is None:
+        clean_path = f"{store.root}/_clean-{uuid.uuid4().hex[:12]}"
         clean = classify_rows(stamped, spec, as_of).where(F.col("disposition") == CLEAN).select(*raw.columns)
-        clean.write.mode("overwrite").partitionBy(spec.batch).parquet(clean_path)
+        clean.write.mode("errorifexists").partitionBy(spec.batch).parquet(clean_path)
     done = set(store.tags().values())
 
     statuses = []

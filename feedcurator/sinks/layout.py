@@ -49,6 +49,8 @@ def compact_files(
 ) -> str:
     """Rewrite ``df`` as at most ``n_files + ceil(rows / rows_per_file)`` Snappy Parquet files.
 
+    ``output_path`` must be a new location; the source table is left as it is.
+
     ``coalesce`` merges input partitions without a shuffle; ``balance=True`` uses a
     round-robin ``repartition`` instead, which costs a shuffle but evens out
     skewed inputs. Each of the ``n_files`` writers splits its output at the row
@@ -56,7 +58,7 @@ def compact_files(
     """
     shaped = df.repartition(n_files) if balance else df.coalesce(n_files)
     (
-        shaped.write.mode("overwrite")
+        shaped.write.mode("errorifexists")
         .option("maxRecordsPerFile", rows_per_file)
         .option("compression", "snappy")
         .parquet(output_path)

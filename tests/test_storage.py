@@ -72,6 +72,7 @@ def test_quarantine_replaces_batch_even_when_empty(spark, data_dir, scratch):
 def test_ledger_counts_only_committed_markers(spark, scratch):
     ledger = Ledger(spark, f"{scratch}/ledger")
     assert not ledger.is_done("2025-01-01", STAGED)
+    # Made-up markers: one blank and one null completion time, neither committed.
     ledger.seed(spark.createDataFrame(
         [("2025-01-01", "staged", " ", "m"), ("2025-01-02", "staged", None, "m")],
         "batch_date string, stage string, completed_at string, marker_path string"))
