@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from feedcurator.functions.rules import quality_flag as quality_flag_column
 from feedcurator.functions.rules import stamp_ingest_time as stamp
 from feedcurator.operators import approx, audit, dedup, history, joins, profiles, validation
-from feedcurator.plans import backfill as backfill_plan
+from feedcurator.plans import backfill as backfill_plans
+from feedcurator.plans.backfill import backfill_plan as backfill_plan_op
 from feedcurator.plans import upsert as upsert_plan
 from feedcurator.session import work_dir
 from feedcurator.sinks import layout, ledger
@@ -318,7 +319,7 @@ def curated_full_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 def sequential_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Every batch replayed in date order until the first blocked one."""
-    run = backfill_plan.sequential_backfill(
+    run = backfill_plans.sequential_backfill(
         spark,
         _t(spark, root, "party_deltas"),
         _t(spark, root, "party_curated"),
@@ -327,6 +328,11 @@ def sequential_backfill(spark: SparkSession, root: str) -> DataFrame:
     return run.table
 
 
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The status each raw batch would get in a sequential backfill."""
+    return backfill_plan_op(_t(spark, root, "party_deltas"))
+
+
 def compact_files(spark: SparkSession, root: str) -> DataFrame:
     """The raw table rewritten as at most 120 files plus one per 500,000 rows."""
     out = layout.compact_files(_t(spark, root, "party_deltas"), work_dir(spark, "compact"))

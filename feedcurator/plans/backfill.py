@@ -97,6 +97,30 @@ def sequential_backfill(
     return BackfillRun(store.read(current), status)
 
 
+def backfill_plan(
+    raw: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, gate: float | None = None, spec: FeedSpec = PARTY_FEED
+) -> DataFrame:
+    """What a sequential backfill would do with each batch, without running it.
+
+    One row per batch: its reject rate, whether it is blocked, and the status it
+    would get: MERGED before the first blocked batch, BLOCKED for that batch and
+    NOT_REACHED after it. The per-batch verdicts come from one aggregation; the
+    window then runs over one row per batch.
+    """
+    from pyspark.sql import Window
+
+    stats = gate_stats(stamp_ingest_time(raw, as_of, spec), spec, as_of, gate)
+    blocked_before = F.max(F.col("blocked").cast("int")).over(
+        Window.orderBy(spec.batch).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    status = (
+        F.when(F.coalesce(blocked_before, F.lit(0)) == 1, F.lit(NOT_REACHED))
+        .when(F.col("blocked"), F.lit(BLOCKED_STATUS))
+        .otherwise(F.lit(MERGED_STATUS))
+    )
+    return stats.select(spec.batch, "reject_rate", "blocked", status.alias("status"))
+
+
 def _backfill_sql() -> str:
     from feedcurator.operators.dedup import VERSION_ORDER_SQL
     from feedcurator.operators.validation import VALIDATION_CTES_SQL
@@ -126,3 +150,29 @@ SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at
 
 # Reference SQL: one merge of the clean rows of every batch before the first blocked one.
 SEQUENTIAL_BACKFILL_SQL = _backfill_sql()
+
+
+# Reference SQL: the status each batch gets in a sequential backfill.
+BACKFILL_PLAN_SQL = """
+WITH s AS (
+  SELECT *, COALESCE(ingested_at, TIMESTAMPTZ '2025-04-01 00:00:00+00') AS ing FROM party_deltas
+), r AS (
+  SELECT DISTINCT party_key, source_updated_at, name, dob, country, is_deleted, ing, batch_date, source_file, reason
+  FROM (
+    SELECT *, 'NULL_PARTY_KEY' AS reason FROM s WHERE party_key IS NULL
+    UNION ALL SELECT *, 'INVALID_SOURCE_UPDATED_AT' FROM s
+      WHERE source_updated_at IS NULL OR source_updated_at < TIMESTAMPTZ '2000-01-01 00:00:00+00'
+         OR source_updated_at > TIMESTAMPTZ '2025-04-01 00:00:00+00'
+    UNION ALL SELECT *, 'NULL_IS_DELETED' FROM s WHERE is_deleted IS NULL
+  )
+), g AS (
+  SELECT b.batch_date, COALESCE(p.n, 0) / b.n AS reject_rate, COALESCE(p.n, 0) / b.n > 0.05 AS blocked
+  FROM (SELECT batch_date, COUNT(*) AS n FROM s GROUP BY batch_date) b
+  LEFT JOIN (SELECT batch_date, COUNT(*) AS n FROM r GROUP BY batch_date) p ON p.batch_date = b.batch_date
+)
+SELECT batch_date, reject_rate, blocked,
+  CASE WHEN COALESCE(MAX(CAST(blocked AS INTEGER)) OVER (ORDER BY batch_date
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 1 THEN 'NOT_REACHED'
+       WHEN blocked THEN 'BLOCKED' ELSE 'MERGED' END AS status
+FROM g
+"""
