@@ -53,6 +53,12 @@ def test_daily_run_merges_then_skips(spark, data_dir, scratch):
     assert status["status"] == "MERGED"
     typed = csv_feed.read_landed(spark, p.landing, BATCHES[0], p.lineage_root)
     assert status["input_rows"] == typed.count()
+    from feedcurator.functions.rules import stamp_ingest_time
+    from feedcurator.operators.validation import gate_stats
+    from feedcurator.spec import DEFAULT_AS_OF, PARTY_FEED
+
+    stamped = stamp_ingest_time(typed, DEFAULT_AS_OF, PARTY_FEED)
+    assert status["reject_pairs"] == gate_stats(stamped, malformed_column="malformed_line").first()["reject_pairs"]
     assert status["clean_rows"] + status["withheld_rows"] <= status["input_rows"]
     store = SnapshotStore(spark, p.snapshots)
     assert status["curated_rows"] == store.read_latest().count()
