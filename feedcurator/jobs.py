@@ -360,3 +360,55 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
 def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
     """Landed files whose first line is not the expected header."""
     return csv_feed.header_check(_t(spark, root, "delta_lines"))
+
+
+# Single rules and steps
+
+
+def _rule_rows(spark: SparkSession, root: str, code: str, soft: bool = False) -> DataFrame:
+    from feedcurator.functions.rules import hard_rules, soft_rules
+
+    rules = dict(soft_rules(PARTY_FEED) if soft else hard_rules(PARTY_FEED, DEFAULT_AS_OF))
+    return _t(spark, root, "party_deltas").where(rules[code])
+
+
+def rule_null_key(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows breaking the null-key rule ('' and blank keys pass)."""
+    return _rule_rows(spark, root, "NULL_PARTY_KEY")
+
+
+def rule_timestamp_range(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose source time is null, before 2000-01-01 or after the run time."""
+    return _rule_rows(spark, root, "INVALID_SOURCE_UPDATED_AT")
+
+
+def rule_null_delete_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows with no delete flag."""
+    return _rule_rows(spark, root, "NULL_IS_DELETED")
+
+
+def rule_allowed_values(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose country is null or not exactly an allowed code."""
+    return _rule_rows(spark, root, "UNKNOWN_COUNTRY", soft=True)
+
+
+def rule_null_name(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows with no name."""
+    return _rule_rows(spark, root, "MISSING_NAME", soft=True)
+
+
+def exclude_rejected_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows left after removing every row of a key with a rejected row in the same batch."""
+    classified = validation.classify_rows(_stamped_deltas(spark, root))
+    return classified.where(F.col("disposition") == validation.CLEAN).select(*STAGED_COLUMNS)
+
+
+def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
+    """The current table written as a new snapshot partitioned by country, read back."""
+    store = SnapshotStore(spark, work_dir(spark, "snapshot"))
+    return store.read(store.commit(_t(spark, root, "party_curated")))
+
+
+def batch_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Committed (batch, stage) pairs of the completion markers."""
+    return ledger.committed_markers(_t(spark, root, "load_markers"))

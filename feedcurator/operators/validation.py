@@ -356,3 +356,20 @@ SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at
        {_FLAG_SQL} AS quality_flag
 FROM d WHERE disposition = 'CLEAN' AND batch_date = (SELECT MIN(batch_date) FROM party_deltas)"""
 )
+
+# Reference SQL for the single rules and the key exclusion.
+RULE_NULL_KEY_SQL = "SELECT * FROM party_deltas WHERE party_key IS NULL"
+RULE_TIMESTAMP_RANGE_SQL = """
+SELECT * FROM party_deltas
+WHERE source_updated_at IS NULL OR source_updated_at < TIMESTAMPTZ '2000-01-01 00:00:00+00'
+   OR source_updated_at > TIMESTAMPTZ '2025-04-01 00:00:00+00'
+"""
+RULE_NULL_DELETE_FLAG_SQL = "SELECT * FROM party_deltas WHERE is_deleted IS NULL"
+RULE_ALLOWED_VALUES_SQL = f"SELECT * FROM party_deltas WHERE country IS NULL OR country NOT IN ({_ALLOWED_SQL})"
+RULE_NULL_NAME_SQL = "SELECT * FROM party_deltas WHERE name IS NULL"
+EXCLUDE_REJECTED_KEYS_SQL = (
+    "WITH "
+    + VALIDATION_CTES_SQL
+    + """SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at, batch_date, source_file
+FROM d WHERE disposition = 'CLEAN'"""
+)

@@ -158,3 +158,7 @@ class SnapshotStore:
                 stream.close()
             out[path] = str(data)
         return out
+
+
+# Reference SQL over the stored tables, used by the tests: a snapshot round trip changes no row.
+SNAPSHOT_WRITE_SQL = "SELECT * FROM party_curated"

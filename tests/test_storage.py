@@ -95,3 +95,18 @@ def test_batch_date_is_bound_as_a_value(spark, data_dir):
     # Made-up hostile value: must match no row rather than change the query.
     assert scan_batch(spark, "raw_feed", "2025-01-01' OR '1'='1").count() == 0
     assert scan_batch(spark, "raw_feed", "2025-01-01").count() > 0
+
+
+def test_bulk_staging_layout(spark, data_dir, scratch):
+    from feedcurator.operators.profiles import staged_file_layout, staging_layout_profile
+    from feedcurator.sinks.staging import write_staging_all
+
+    raw = read_table(spark, f"{data_dir}/sf0.01", "party_deltas")
+    root = f"{scratch}/all"
+    write_staging_all(raw, root, rows_per_file=100)
+    back = read_staging(spark, root, keep_file=True)
+    assert bag(back.drop("file")) == bag(raw)
+    layout = {(r["batch_date"], r["country"]): r for r in staged_file_layout(back).collect()}
+    expected = {(r["batch_date"], r["country"]): r["rows"] for r in staging_layout_profile(raw).collect()}
+    assert {k: r["rows"] for k, r in layout.items()} == expected
+    assert all(r["max_file_rows"] <= 100 and r["files"] >= -(-r["rows"] // 100) for r in layout.values())
