@@ -4,7 +4,6 @@ from feedcurator.functions.order import version_struct
 from feedcurator.functions.rules import (
     broken_hard_rules,
     hard_rules,
-    null_safe_equal_all,
     quality_flag,
     soft_rules,
     stamp_ingest_time,
@@ -13,7 +12,6 @@ from feedcurator.functions.rules import (
 __all__ = [
     "broken_hard_rules",
     "hard_rules",
-    "null_safe_equal_all",
     "quality_flag",
     "soft_rules",
     "stamp_ingest_time",

@@ -81,11 +81,3 @@ def stamp_ingest_time(df: DataFrame, as_of: _dt.datetime, spec: FeedSpec) -> Dat
     writes and retries consistent; applying it twice changes nothing.
     """
     return df.withColumn(spec.ingest_time, F.coalesce(F.col(spec.ingest_time), F.lit(as_of)))
-
-
-def null_safe_equal_all(left: DataFrame, right: DataFrame, columns) -> Column:
-    """True when every listed column is equal on both sides, null equal to null."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

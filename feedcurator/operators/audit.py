@@ -24,13 +24,20 @@ def duplicate_keys(raw: DataFrame, batch_date: str | None = None, spec: FeedSpec
     nulls first; the sort is the report order and costs one range shuffle.
     """
     rows = filter_batch(raw, batch_date, spec.batch)
+    # Two plain aggregations instead of a distinct count: the first groups by
+    # ingest time too (so each distinct value is one row), the second counts them.
+    per_time = rows.groupBy(spec.batch, spec.key, spec.ingest_time).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(spec.event_time).alias("_min"),
+        F.max(spec.event_time).alias("_max"),
+    )
     return (
-        rows.groupBy(spec.batch, spec.key)
+        per_time.groupBy(spec.batch, spec.key)
         .agg(
-            F.count(F.lit(1)).alias("record_count"),
-            F.min(spec.event_time).alias("earliest_update"),
-            F.max(spec.event_time).alias("latest_update"),
-            F.count_distinct(spec.ingest_time).alias("distinct_ingested_at_values"),
+            F.sum("_n").alias("record_count"),
+            F.min("_min").alias("earliest_update"),
+            F.max("_max").alias("latest_update"),
+            F.count(spec.ingest_time).alias("distinct_ingested_at_values"),
         )
         .where(F.col("record_count") > 1)
         .orderBy(F.col("record_count").desc(), F.col(spec.key).asc_nulls_first(), F.col(spec.batch))

@@ -8,14 +8,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "feedcurator", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    app: str = "feedcurator",
+    shuffle_partitions: int = 8,
+    driver_memory: str | None = None,
+) -> SparkSession:
     """Session with UTC time, adaptive execution and no web UI.
 
     On a cluster, pass the cluster's master and leave ``shuffle_partitions`` to the
-    sizing rule in :func:`feedcurator.sinks.layout.partitions_for_size`.
+    sizing rule in :func:`feedcurator.sinks.layout.partitions_for_size`. On a local
+    master every task runs in the driver, so ``driver_memory`` is its heap.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -58,7 +58,6 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 FEED_COLUMNS = tuple(f.name for f in FEED_SCHEMA.fields)
-LINEAGE_COLUMNS = ("batch_date", "source_file")
 STAGED_SCHEMA = T.StructType(
     list(FEED_SCHEMA.fields)
     + [T.StructField("batch_date", T.StringType()), T.StructField("source_file", T.StringType())]
