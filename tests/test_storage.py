@@ -110,3 +110,38 @@ def test_bulk_staging_layout(spark, data_dir, scratch):
     expected = {(r["batch_date"], r["country"]): r["rows"] for r in staging_layout_profile(raw).collect()}
     assert {k: r["rows"] for k, r in layout.items()} == expected
     assert all(r["max_file_rows"] <= 100 and r["files"] >= -(-r["rows"] // 100) for r in layout.values())
+
+
+def test_failed_merge_keeps_previous_snapshot(spark, data_dir, scratch):
+    from feedcurator.plans.upsert import seed_current, upsert
+
+    raw = read_table(spark, f"{data_dir}/sf0.01", "party_deltas")
+    store = SnapshotStore(spark, f"{scratch}/fail")
+    first = seed_current(store, read_table(spark, f"{data_dir}/sf0.01", "party_curated"))
+    before = bag(store.read(first))
+    failing = raw.withColumn(
+        "name", F.when(F.col("party_key") == "PK000000000000", F.raise_error(F.lit("write fails"))).otherwise(F.col("name"))
+    )
+    with pytest.raises(Exception):
+        upsert(spark, store, failing)
+    assert store.latest_committed() == first and bag(store.read_latest()) == before
+    ok = upsert(spark, store, raw)
+    assert store.latest_committed() == ok.snapshot_path != first
+
+
+def test_quarantine_reads_prune_to_one_batch(spark, data_dir, scratch):
+    rejects = read_table(spark, f"{data_dir}/sf0.01", "party_rejects")
+    root = f"{scratch}/q"
+    write_quarantine_history(rejects, root)
+    one = read_quarantine(spark, root).where(F.col("batch_date") == "2025-01-17")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_date" in plan and "2025-01-17" in plan
+    assert bag(one) == bag(rejects.where(F.col("batch_date") == "2025-01-17"))
+
+
+def test_duplicate_report_order(spark, data_dir):
+    from feedcurator.operators.audit import duplicate_keys
+
+    rows = duplicate_keys(read_table(spark, f"{data_dir}/odd", "party_deltas")).collect()
+    order = [(-r["record_count"], r["party_key"] is not None, r["party_key"] or "") for r in rows]
+    assert order == sorted(order)
