@@ -209,15 +209,19 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     return validation.quarantine_rows(_stamped_deltas(spark, root))
 
 
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    rows = _stamped_deltas(spark, root)
+    return validation.classify_rows(rows, hot_keys=joins.hot_keys(rows, "party_key"))
+
+
 def hard_validation(spark: SparkSession, root: str) -> DataFrame:
     """Every raw row with its disposition, each batch validated alone, gate off."""
-    classified = validation.classify_rows(_stamped_deltas(spark, root))
-    return classified.select(*STAGED_COLUMNS, "disposition")
+    return _classified(spark, root).select(*STAGED_COLUMNS, "disposition")
 
 
 def withheld_rows(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows held back because their key broke a rule in the same batch."""
-    classified = validation.classify_rows(_stamped_deltas(spark, root))
+    classified = _classified(spark, root)
     return classified.where(F.col("disposition") == validation.WITHHELD).select(*STAGED_COLUMNS)
 
 
@@ -399,7 +403,7 @@ def rule_null_name(spark: SparkSession, root: str) -> DataFrame:
 
 def exclude_rejected_keys(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows left after removing every row of a key with a rejected row in the same batch."""
-    classified = validation.classify_rows(_stamped_deltas(spark, root))
+    classified = _classified(spark, root)
     return classified.where(F.col("disposition") == validation.CLEAN).select(*STAGED_COLUMNS)
 
 

@@ -71,12 +71,18 @@ def _bad_keys(df: DataFrame, rules: list[tuple[str, Column]], spec: FeedSpec) ->
     )
 
 
+def _flag_bad_keys(rows: DataFrame, bad: DataFrame, spec: FeedSpec) -> DataFrame:
+    cond = (rows[spec.batch] == bad["_bk_batch"]) & (rows[spec.key] == bad["_bk_key"])
+    return rows.join(bad, cond, "left").drop("_bk_batch", "_bk_key")
+
+
 def classify_rows(
     df: DataFrame,
     spec: FeedSpec = PARTY_FEED,
     as_of: _dt.datetime = DEFAULT_AS_OF,
     malformed_column: str | None = None,
     withhold_keys: bool = True,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """Adds ``disposition`` (CLEAN, REJECTED or WITHHELD) and ``_broken`` to each row.
 
@@ -85,16 +91,26 @@ def classify_rows(
     such rows CLEAN), else CLEAN. The bad-key side holds one row per rejected
     (batch, key) pair; adaptive execution broadcasts it when it turns out small
     and otherwise joins by shuffle, splitting hot partitions.
+
+    ``hot_keys`` (e.g. from :func:`feedcurator.operators.joins.hot_keys`) are keys
+    holding a large share of the rows: their bad pairs number at most
+    ``len(hot_keys)`` per batch, so that slice is broadcast and the hot rows are
+    flagged where they are, never shuffled to one task.
     """
     rules = rule_list(spec, as_of, malformed_column)
     flagged = with_broken_rules(df, rules)
     if withhold_keys:
         bad = _bad_keys(df, rules, spec)
-        flagged = flagged.join(
-            bad,
-            (flagged[spec.batch] == bad["_bk_batch"]) & (flagged[spec.key] == bad["_bk_key"]),
-            "left",
-        ).drop("_bk_batch", "_bk_key")
+        if hot_keys:
+            keys = list(hot_keys)
+            is_hot = F.col(spec.key).isin(keys)
+            hot_bad = F.broadcast(bad.where(F.col("_bk_key").isin(keys)))
+            cold_bad = bad.where(~F.col("_bk_key").isin(keys))
+            hot = _flag_bad_keys(flagged.where(is_hot), hot_bad, spec)
+            cold = _flag_bad_keys(flagged.where(~F.coalesce(is_hot, F.lit(False))), cold_bad, spec)
+            flagged = hot.unionByName(cold)
+        else:
+            flagged = _flag_bad_keys(flagged, bad, spec)
         withheld = F.coalesce(F.col("_bk_bad"), F.lit(False))
     else:
         withheld = F.lit(False)

@@ -159,3 +159,15 @@ def test_incremental_merge_equals_full_merge(spark, tables, scratch):
     store.commit(hist)
     path = store.commit_merge(*merge_touched(store.read_latest(), deltas))
     assert bag(store.read(path)) == bag(merge_current(hist, deltas))
+
+
+def test_hot_key_flagging_equals_plain_flagging(tables):
+    from feedcurator.operators import validation
+
+    rows = stamp_ingest_time(tables["party_deltas"], DEFAULT_AS_OF, PARTY_FEED)
+    hot = joins.hot_keys(rows, "party_key")
+    assert hot
+    split = validation.classify_rows(rows, hot_keys=hot)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert bag(split.drop("_broken")) == bag(validation.classify_rows(rows).drop("_broken"))
