@@ -206,3 +206,17 @@ def test_stream_upsert_restart_repeats_no_effect(spark, data_dir, scratch):
     q.stop()
     got = upsert.stream_upsert(spark, stream(), store, f"{scratch}/cp")
     assert bag(got) == bag(merge_current(hist, upsert.valid_rows(raw)))
+
+
+def test_stream_batch_counts_match_batch_counts(spark, data_dir, scratch):
+    land(data_dir, f"{scratch}/landing", BATCHES)
+    store = SnapshotStore(spark, f"{scratch}/counts", schema=ingest.BATCH_COUNTS_SCHEMA_STRUCT, partition_by=())
+    ingest.start_batch_counts(spark, f"{scratch}/landing", store, f"{scratch}/cp").awaitTermination()
+    read = csv_feed.read_landed(spark, f"{scratch}/landing")
+    expected = read.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("is_deleted")).alias("deleted_rows"),
+        F.count_if(F.col("party_key").isNull()).alias("null_key_rows"),
+        F.count_if(F.col("source_updated_at").isNull()).alias("null_timestamp_rows"),
+    )
+    assert bag(store.read_latest()) == bag(expected)
