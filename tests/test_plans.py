@@ -220,3 +220,18 @@ def test_stream_batch_counts_match_batch_counts(spark, data_dir, scratch):
         F.count_if(F.col("source_updated_at").isNull()).alias("null_timestamp_rows"),
     )
     assert bag(store.read_latest()) == bag(expected)
+
+
+def test_daily_run_blocks_fault_day(spark, data_dir, scratch):
+    p = paths(scratch)
+    land(data_dir, p.landing, ("2025-03-30",))
+    store = SnapshotStore(spark, p.snapshots)
+    seed_current(store, read_table(spark, f"{data_dir}/sf0.01", "party_curated"))
+    before = store.latest_committed()
+    status = daily.daily_batch_run(spark, p, "2025-03-30").first()
+    assert status["status"] == "BLOCKED"
+    assert status["reject_pairs"] / status["input_rows"] > 0.05
+    assert store.latest_committed() == before and status["curated_rows"] == store.read(before).count()
+    markers = {(r["batch_date"], r["stage"]) for r in Ledger(spark, p.ledger).markers().collect()}
+    assert markers == {("2025-03-30", "staged")}
+    assert read_quarantine(spark, p.quarantine).where("batch_date = '2025-03-30'").count() == status["reject_pairs"]
