@@ -189,11 +189,13 @@ def hard_validation(
     gate: float | None = None,
     gate_on: bool = True,
     malformed_column: str | None = None,
+    hot_keys: list | None = None,
 ) -> HardValidation:
     """Split batches into clean, rejected and withheld rows and apply the gate.
 
     With the gate on, the per-batch rates are computed first (a small result, one
     row per batch) and :class:`BatchBlocked` is raised when any batch is above it.
+    ``hot_keys`` is passed to :func:`classify_rows`.
     """
     gate = spec.reject_rate_gate if gate is None else gate
     stats = gate_stats(df, spec, as_of, gate, malformed_column)
@@ -202,7 +204,7 @@ def hard_validation(
         if blocked:
             worst = ", ".join(f"{r[0]}: {r[1]}/{r[2]} = {r[3]:.2%}" for r in blocked)
             raise BatchBlocked(f"reject rate above {gate:.0%} in batch(es) {worst}")
-    classified = classify_rows(df, spec, as_of, malformed_column)
+    classified = classify_rows(df, spec, as_of, malformed_column, hot_keys=hot_keys)
     cols = [c for c in df.columns if c != malformed_column]
     return HardValidation(
         clean=classified.where(F.col("disposition") == CLEAN).select(*cols),

@@ -37,6 +37,7 @@ def validate_batch(
     gate: float | None = None,
     spec: FeedSpec = PARTY_FEED,
     malformed_column: str | None = None,
+    hot_keys: list | None = None,
 ) -> BatchValidation:
     """Validate batch ``batch_date`` of ``raw``.
 
@@ -44,8 +45,9 @@ def validate_batch(
     2. Replace the batch's quarantine partition with its rejects, before the gate,
        so a blocked batch still leaves its evidence.
     3. Fail with :class:`BatchBlocked` when the reject rate is above the gate.
-    4. Withhold every row of a key with a rejected row; flag soft-rule breaks on
-       the clean rows and compute the alerts.
+    4. Withhold every row of a key with a rejected row (``hot_keys`` are flagged
+       against a broadcast slice of the bad keys); flag soft-rule breaks on the
+       clean rows and compute the alerts.
     """
     gate = spec.reject_rate_gate if gate is None else gate
     rows = stamp_ingest_time(filter_batch(raw, batch_date, spec.batch), as_of, spec)
@@ -58,6 +60,7 @@ def validate_batch(
             f"batch {batch_date} blocked: {stats['reject_pairs']} reject pairs in {stats['input_rows']} rows "
             f"({stats['reject_rate']:.2%} > {gate:.0%})"
         )
-    clean = classify_rows(rows, spec, as_of, malformed_column).where(F.col("disposition") == CLEAN).select(*cols)
+    classified = classify_rows(rows, spec, as_of, malformed_column, hot_keys=hot_keys)
+    clean = classified.where(F.col("disposition") == CLEAN).select(*cols)
     soft = soft_validation(clean, spec)
     return BatchValidation(soft.flagged, soft.alerts, stats, path)
