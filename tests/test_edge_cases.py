@@ -134,3 +134,17 @@ def test_rates_count_each_rule(spark, batch):
         STAGED_SCHEMA,
     )
     assert validation.quality_alerts(validation.soft_rule_rates(at_threshold)).count() == 0
+
+
+def test_blocked_batch_still_writes_its_quarantine(spark, batch, scratch):
+    from feedcurator.plans.validate import validate_batch
+    from feedcurator.sinks.quarantine import read_quarantine
+
+    with pytest.raises(BatchBlocked):
+        validate_batch(batch, "2024-01-31", f"{scratch}/q", as_of=AS_OF)
+    stored = read_quarantine(spark, f"{scratch}/q")
+    assert stored.count() == 5 and {r["batch_date"] for r in stored.collect()} == {"2024-01-31"}
+    passing = batch.where("party_key is not null and source_updated_at is not null and is_deleted is not null")
+    out = validate_batch(passing, "2024-01-31", f"{scratch}/q", as_of=AS_OF, gate=0.10)
+    assert read_quarantine(spark, f"{scratch}/q").count() == 1  # only F's future-dated row is left
+    assert out.flagged.count() == 11
