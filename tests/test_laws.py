@@ -171,3 +171,19 @@ def test_hot_key_flagging_equals_plain_flagging(tables):
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert bag(split.drop("_broken")) == bag(validation.classify_rows(rows).drop("_broken"))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scans_read_only_needed_columns_and_push_rule_filters(spark, data_dir):
+    from feedcurator import jobs
+
+    root = f"{data_dir}/sf0.01"
+    profile_plan = _plan(jobs.batch_profile(spark, root))
+    assert "ReadSchema: struct<party_key:string,is_deleted:boolean,batch_date:string>" in profile_plan
+    quarantine_plan = _plan(jobs.quarantine_rows(spark, root))
+    assert "PushedFilters: [Or(" in quarantine_plan and "IsNull(party_key)" in quarantine_plan
+    reconcile_plan = _plan(jobs.reconcile_counts(spark, root))
+    assert "BroadcastNestedLoopJoin" in reconcile_plan or "BroadcastExchange" in reconcile_plan
