@@ -179,14 +179,13 @@ def cut_passages(documents: DataFrame, found: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([without_words(text, [(x["a"], x["b"]) for x in own]) for text, own in pairs], pa.string())
+        return pa.array([without_words(text, [(x["a"], x["b"]) for x in own]) if own and text else text for text, own in pairs], pa.string())
 
     span = F.struct(F.col("first_word").alias("a"), F.col("last_word").alias("b"))
     spans = found.groupBy("doc_id").agg(F.collect_list(span).alias("_spans"))
-    joined = documents.join(spans, "doc_id", "left")
-    left = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", F.coalesce("_spans", F.array())))
-    result = joined.withColumn("_left", left).where(F.col("_spans").isNull() | F.col("_left").rlike(r"[^\x20\x09-\x0D]"))
+    joined = documents.join(spans, "doc_id", "left").withColumn("text", cut("text", "_spans"))
+    result = joined.where(F.col("_spans").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in documents.columns:
-        length = F.char_length("_left").cast(documents.schema["n_chars"].dataType)
+        length = F.char_length("text").cast(documents.schema["n_chars"].dataType)
         result = result.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(length))
-    return result.withColumn("text", F.col("_left")).select(documents.columns)
+    return result.select(documents.columns)
