@@ -54,15 +54,13 @@ def count_in_chunks(loaded, text: str, chunk: int = CHUNK, overlap: int = OVERLA
     left = begins(0, left_end)
     while left_end < len(data):
         there = edge(here + chunk)
-        right_end = edge(there + chunk + overlap)
+        right_end = edge(max(there + chunk, left_end) + overlap)
         right = begins(there, right_end)
         both = set(left) & set(right)
         shared = next((m.start() for m in _BOUNDARY.finditer(data, there + 1, left_end) if m.start() in both), None)
         if shared is None:
-            left_end = edge(left_end + 4 * (left_end - there))
+            left_end = edge(2 * left_end - here)
             left = begins(here, left_end)
-            if left_end - here > 2 * chunk:  # the overlap has outgrown the next chunk
-                chunk = left_end - here
             continue
         total += sum(spliced <= at < shared for at in left)
         here, spliced, left, left_end = there, shared, right, right_end
