@@ -17,31 +17,19 @@ from pyspark.sql import functions as F
 
 from feedcurator.spec import SALT_FACTOR
 
-# Largest small side, in rows, that broadcast_join ships to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_row_count(df: DataFrame, bound: int) -> int:
-    """Row count of ``df`` capped at ``bound + 1`` (reads at most that many rows)."""
-    return df.limit(bound + 1).count()
-
-
 def broadcast_join(
     large: DataFrame,
     small: DataFrame,
     large_key: str,
     small_key: str | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Inner equi-join, broadcasting ``small`` when it has at most ``max_rows`` rows.
+    """Inner equi-join with a small side, which Spark broadcasts if its bytes allow.
 
     The output keeps the large side's columns (its key once) followed by the
     small side's other columns. Null keys never match.
     """
     small_key = small_key or large_key
     right = small.withColumnRenamed(small_key, "_sk")
-    if bounded_row_count(small, max_rows) <= max_rows:
-        right = F.broadcast(right)
     joined = large.join(right, large[large_key] == right["_sk"], "inner")
     others = [c for c in small.columns if c != small_key]
     return joined.select(*[large[c] for c in large.columns], *others)

@@ -1,8 +1,9 @@
 """Sequential backfill: replay staged batches in date order through validation and merge.
 
-The gate verdicts of all batches come from one aggregation, and the clean rows
-of every batch are computed once and written to a work table partitioned by
-batch, which cuts lineage and lets each step read only its own batch. Each
+The gate verdicts of all batches come from one aggregation. Each run computes the
+clean rows of the batches it is going to merge once, from the rows as they are now,
+and writes them to a work table of its own partitioned by batch, which cuts lineage
+and lets each step read only its own batch. Each
 merged batch then re-ranks only the keys it touches and commits a new snapshot
 tagged with the batch date once complete, so a stopped run restarts after the
 last merged batch.
@@ -21,7 +22,7 @@ from feedcurator.functions.rules import stamp_ingest_time
 from feedcurator.operators.dedup import latest_per_key
 from feedcurator.operators.history import merge_touched
 from feedcurator.operators.validation import CLEAN, classify_rows, gate_stats
-from feedcurator.sinks.snapshots import SnapshotStore, list_children, path_exists
+from feedcurator.sinks.snapshots import SnapshotStore, path_exists
 from feedcurator.spec import DEFAULT_AS_OF, PARTY_FEED, FeedSpec
 
 MERGED_STATUS = "MERGED"
@@ -29,14 +30,6 @@ BLOCKED_STATUS = "BLOCKED"
 NOT_REACHED = "NOT_REACHED"
 
 
-def _complete_work_table(spark: SparkSession, root: str) -> str | None:
-    """A clean-rows work table left complete by an earlier run, if any."""
-    for name, is_dir in sorted(list_children(spark, root)):
-        if is_dir and name.startswith("_clean-") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            return f"{root}/{name}"
-    return None
-
-
 class BackfillRun(NamedTuple):
     table: DataFrame
     status: DataFrame
@@ -63,12 +56,14 @@ def sequential_backfill(
         (r[spec.batch], bool(r["blocked"]))
         for r in gate_stats(stamped, spec, as_of, gate).select(spec.batch, "blocked").orderBy(spec.batch).collect()
     ]
-    clean_path = _complete_work_table(spark, store.root)
-    if clean_path is None:
-        clean_path = f"{store.root}/_clean-{uuid.uuid4().hex[:12]}"
-        clean = classify_rows(stamped, spec, as_of).where(F.col("disposition") == CLEAN).select(*raw.columns)
-        clean.write.mode("errorifexists").partitionBy(spec.batch).parquet(clean_path)
     done = set(store.tags().values())
+    reached = next((i for i, (_, blocked) in enumerate(verdicts) if blocked), len(verdicts))
+    pending = [batch for batch, _ in verdicts[:reached] if batch not in done]
+    clean_path = f"{store.root}/_clean-{uuid.uuid4().hex[:12]}"
+    if pending:
+        due = stamped.where(F.col(spec.batch).isin(pending))
+        clean = classify_rows(due, spec, as_of).where(F.col("disposition") == CLEAN).select(*raw.columns)
+        clean.write.mode("errorifexists").partitionBy(spec.batch).parquet(clean_path)
 
     statuses = []
     current = store.latest_committed()
@@ -88,7 +83,7 @@ def sequential_backfill(
             if path_exists(spark, batch_path):
                 rows = spark.read.schema(raw.schema).parquet(batch_path).withColumn(spec.batch, F.lit(batch))
                 rows = rows.select(*raw.columns)
-            else:
+            else:  # this run found no clean row in the batch
                 rows = spark.createDataFrame([], raw.schema)
             current = store.commit_merge(*merge_touched(store.read(current), rows, spec))
             store.tag(current, batch)

@@ -11,23 +11,23 @@ from pyspark.sql import SparkSession
 def build_session(
     master: str = "local[*]",
     app: str = "feedcurator",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     driver_memory: str | None = None,
 ) -> SparkSession:
     """Session with UTC time, adaptive execution and no web UI.
 
-    On a cluster, pass the cluster's master and leave ``shuffle_partitions`` to the
-    sizing rule in :func:`feedcurator.sinks.layout.partitions_for_size`. On a local
-    master every task runs in the driver, so ``driver_memory`` is its heap.
+    Without ``shuffle_partitions``, the deployment's setting holds, and adaptive execution
+    joins small partitions. On a local master every task runs in the driver, so ``driver_memory`` is its heap.
     """
     builder = SparkSession.builder
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -45,18 +45,14 @@ def compact_files(
     output_path: str,
     n_files: int = COMPACT_FILES,
     rows_per_file: int = ROWS_PER_FILE,
-    balance: bool = False,
 ) -> str:
-    """Rewrite ``df`` as at most ``n_files + ceil(rows / rows_per_file)`` Snappy Parquet files.
+    """Rewrite ``df`` as at most ``n_files + rows / rows_per_file`` Snappy Parquet files.
 
-    ``output_path`` must be a new location; the source table is left as it is.
-
-    ``coalesce`` merges input partitions without a shuffle; ``balance=True`` uses a
-    round-robin ``repartition`` instead, which costs a shuffle but evens out
-    skewed inputs. Each of the ``n_files`` writers splits its output at the row
-    cap, which bounds the file count.
+    ``output_path`` must be a new location; the source table is left as it is. Rows are
+    dealt evenly to one writer per file, whose number grows with the table, so reading
+    stays as parallel as the input and no file exceeds the row cap.
     """
-    shaped = df.repartition(n_files) if balance else df.coalesce(n_files)
+    shaped = df.repartition(n_files + df.count() // rows_per_file)
     (
         shaped.write.mode("errorifexists")
         .option("maxRecordsPerFile", rows_per_file)

@@ -41,6 +41,14 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
+def exact_text(column: str) -> str:
+    """Name of the data column that keeps a partition column's text as it is.
+
+    A partition folder cannot tell an empty text from null.
+    """
+    return f"{column}_text"
+
+
 class SnapshotStore:
     """Append-only sequence of complete table snapshots under ``root``."""
 
@@ -83,8 +91,14 @@ class SnapshotStore:
 
     def read(self, path: str) -> DataFrame:
         """Read one snapshot with the table's schema; failures propagate."""
-        df = self.spark.read.schema(self.schema).parquet(path)
-        return df.select(*[F.col(f.name) for f in self.schema.fields])
+        stored = T.StructType([*self.schema.fields, *(T.StructField(exact_text(c), T.StringType()) for c in self._texts())])
+        df = self.spark.read.schema(stored).parquet(path)
+        texts = {c: F.coalesce(exact_text(c), c).alias(c) for c in self._texts()}
+        return df.select(*[texts.get(f.name, F.col(f.name)) for f in self.schema.fields])
+
+    def _texts(self) -> list[str]:
+        """Partition columns that hold text."""
+        return [c for c in self.partition_by if isinstance(self.schema[c].dataType, T.StringType)]
 
     def read_latest(self) -> DataFrame:
         """The newest complete snapshot, or an empty typed table when none exists.
@@ -108,7 +122,7 @@ class SnapshotStore:
         rows = df.select(*[f.name for f in self.schema.fields])
         if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("errorifexists")
+        writer = rows.withColumns({exact_text(c): F.col(c) for c in self._texts()}).write.mode("errorifexists")
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         if self.partition_by:

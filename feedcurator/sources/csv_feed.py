@@ -1,6 +1,7 @@
 """Landed CSV files of the feed: typed scans, malformed-line capture and checks.
 
-Landing layout: ``<landing_root>/<batch_date>/part-*.csv``, one folder per batch.
+Landing layout: ``<landing_root>/<batch_date>/<file>``, one folder per batch; every file
+there is read, whatever its name.
 Files are read with a fixed schema (no inference) and the feed's exact formats:
 
 - each file's first line is the header and is dropped, whatever it holds;
@@ -50,7 +51,7 @@ def read_schema(feed_schema: T.StructType = FEED_SCHEMA, corrupt_column: str = C
     return T.StructType(list(feed_schema.fields) + [T.StructField(corrupt_column, T.StringType())])
 
 
-def landing_glob(landing_root: str, batch_date: str | None = None, pattern: str = "part-*.csv") -> str:
+def landing_glob(landing_root: str, batch_date: str | None = None, pattern: str = "*") -> str:
     folder = "*" if batch_date is None else batch_date
     return f"{landing_root.rstrip('/')}/{folder}/{pattern}"
 

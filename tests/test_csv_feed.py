@@ -116,3 +116,11 @@ def test_landing_manifest(spark, landed):
         r = got[b]
         assert (r["file_count"], r["total_bytes"], r["smallest_file_bytes"], r["largest_file_bytes"]) == (
             len(s), sum(s), min(s), max(s))
+
+
+def test_every_landed_file_is_read_whatever_its_name(spark, scratch):
+    header = "party_key,source_updated_at,name,dob,country,is_deleted,ingested_at"
+    files = {f"2025-01-01/{name}": [header, f"{name},,,,,,"] for name in ("part-0.csv", "late.csv", "rerun-2.txt")}
+    land(files, scratch)
+    assert {row.party_key for row in csv_feed.read_landed(spark, scratch).collect()} == {"part-0.csv", "late.csv", "rerun-2.txt"}
+    assert csv_feed.landing_manifest(spark, scratch).first()["file_count"] == 1

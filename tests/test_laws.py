@@ -67,12 +67,18 @@ def test_salted_and_broadcast_joins_equal_plain_join(tables, salts):
     assert bag(joins.broadcast_join(raw, codes, "country", "code")) == bag(plain)
 
 
-def test_broadcast_join_is_broadcast_only_when_small(tables):
+def test_small_side_is_broadcast_only_within_the_byte_threshold(spark, tables):
     raw, codes = tables["party_deltas"], tables["country_codes"]
-    small = joins.broadcast_join(raw, codes, "country", "code")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in small
-    capped = joins.broadcast_join(raw, codes, "country", "code", max_rows=3)
-    assert bag(capped) == bag(joins.broadcast_join(raw, codes, "country", "code"))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    small = joins.broadcast_join(raw, codes, "country", "code")
+    assert "BroadcastHashJoin" in plan(small)
+    rows, threshold = bag(small), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = joins.broadcast_join(raw, codes, "country", "code")
+        assert "BroadcastHashJoin" not in plan(shuffled) and bag(shuffled) == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_approximations_within_bounds(tables):

@@ -104,6 +104,22 @@ def test_backfill_equals_one_merge_and_restarts(spark, data_dir, scratch):
     assert bag(again.table) == bag(one) and len(store.versions()) == versions
 
 
+def test_resumed_backfill_merges_batches_that_landed_since(spark, data_dir, scratch):
+    raw = read_table(spark, f"{data_dir}/sf0.01", "party_deltas")
+    hist = read_table(spark, f"{data_dir}/sf0.01", "party_curated")
+    first, second, blocked = (raw.where(F.col("batch_date") == b) for b in ("2025-02-18", "2025-02-19", "2025-02-20"))
+    store = SnapshotStore(spark, f"{scratch}/resumed")
+    backfill.sequential_backfill(spark, first, hist, store)
+    resumed = backfill.sequential_backfill(spark, first.union(second).union(blocked), hist, store)
+    at_once = backfill.sequential_backfill(spark, first.union(second), hist, SnapshotStore(spark, f"{scratch}/at-once"))
+    assert bag(resumed.table) == bag(at_once.table)
+    # The blocked batch is delivered again with its faulty rows corrected.
+    corrected = blocked.where("source_updated_at is not null")
+    again = backfill.sequential_backfill(spark, first.union(second).union(corrected), hist, store)
+    assert dict(again.status.collect())["2025-02-20"] == "MERGED"
+    assert bag(again.table) == bag(merge_current(hist, passing_clean_rows(first.union(second).union(corrected))))
+
+
 def test_full_rebuild_equals_batches_one_by_one(spark, data_dir):
     raw = read_table(spark, f"{data_dir}/sf0.01", "party_deltas").where(
         F.col("batch_date").isin("2025-01-01", "2025-01-02", "2025-02-20"))

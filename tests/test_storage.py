@@ -35,6 +35,18 @@ def test_snapshots_ignore_incomplete_and_round_trip(spark, curated, scratch):
     assert store.latest_committed() == second and store.read(first).count() == curated.count()
 
 
+def test_empty_and_null_countries_stay_apart(spark, curated, scratch):
+    country = F.element_at(F.array(F.lit(""), F.lit(None), F.lit(" SG"), F.lit("a/b")), F.pmod(F.hash("party_key"), F.lit(4)) + 1)
+    rows = curated.withColumn("country", country)
+    store = SnapshotStore(spark, f"{scratch}/countries")
+    store.commit(rows)
+    assert bag(store.read_latest()) == bag(rows)
+    store.commit_merge(store.read_latest().where("country = ''"), rows.where("country is null or country <> ''"))
+    assert bag(store.read_latest()) == bag(rows)
+    write_staging(rows.withColumn("source_file", F.lit("f")), f"{scratch}/staged", "2025-01-01")
+    assert bag(read_staging(spark, f"{scratch}/staged").select(*rows.columns)) == bag(rows)
+
+
 def test_unreadable_snapshot_raises(spark, scratch):
     store = SnapshotStore(spark, f"{scratch}/broken")
     path = store.path_of(1)
