@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from feedcurator.llm.text import lower_bytes, split_words
 
-#: Labelled texts to learn from, of either class at most, and characters read of each.
+#: Labelled texts to learn from, of either class at most, and characters that such a text may have.
 SAMPLE_TOXIC, SAMPLE_ORDINARY, SAMPLE_CHARS = 1_500, 3_000, 20_000
+#: Windows of ordinary text that its dictionary is trained on, spread evenly over the sample.
+SAMPLE_WINDOWS = 30_000
 #: Bytes between the starts of two windows; they overlap, so that no word is cut in both.
 STEP, OVERLAP = 128, 16
 #: Bytes of the dictionary of ordinary text.
@@ -98,9 +100,9 @@ def telling_starts(toxic: list[str], ordinary: list[str], size: int = 4) -> list
 def train(toxic: list[str], ordinary: list[str], toxic_weight: float = 1.0, ordinary_weight: float = 1.0) -> Classifier:
     """Dictionaries and calibration from labelled texts; the weights say how many texts of
     the corpus one of the sample stands for."""
-    windows = [w for text in ordinary for data in [lower_bytes(text)] for w in (data[i : i + 256] for i in range(0, min(len(data), 6000), 256))]
+    windows = [data[i : i + 256] for data in map(lower_bytes, ordinary) for i in range(0, len(data), 256)]
     try:
-        known = zstandard.train_dictionary(DICTIONARY, windows[:30_000]).as_bytes()
+        known = zstandard.train_dictionary(DICTIONARY, windows[:: 1 + len(windows) // SAMPLE_WINDOWS]).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from: all of it is the dictionary
         known = b"".join(windows)[-DICTIONARY:]
     telling = b"".join(b" " + start for start in telling_starts(toxic, ordinary))
@@ -117,8 +119,8 @@ def train(toxic: list[str], ordinary: list[str], toxic_weight: float = 1.0, ordi
 def fit(documents: DataFrame, labels: DataFrame) -> Classifier:
     """Trains on a bounded sample of the documents that ``labels`` (doc_id, toxic 0/1) covers.
 
-    Of each class, at most about ``SAMPLE_TOXIC`` and ``SAMPLE_ORDINARY`` texts are read, up to
-    ``SAMPLE_CHARS`` characters of each. A document labelled more than once is toxic if any
+    Of each class, at most about ``SAMPLE_TOXIC`` and ``SAMPLE_ORDINARY`` whole texts are read;
+    those of more than ``SAMPLE_CHARS`` characters are not drawn. A document labelled more than once is toxic if any
     label says so; null labels are left out.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -126,7 +128,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> Classifier:
     part = {label: min(1.0, most / max(totals.get(label, 0), 1)) for label, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_ORDINARY))}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     drawn = known.where(place < F.when(F.col("toxic") > 0, part[1]).otherwise(part[0]))
-    texts = documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).where("text is not null")
+    texts = documents.select("doc_id", "text").where(F.char_length("text") <= SAMPLE_CHARS)
     rows = texts.join(drawn, "doc_id").select("toxic", "text").collect()
     # Copies of a text teach nothing new, and would stand for a habit of many writers.
     toxic, ordinary = (sorted({row["text"] for row in rows if (row["toxic"] > 0) == label}) for label in (True, False))
