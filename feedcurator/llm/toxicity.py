@@ -129,7 +129,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> Classifier:
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     drawn = known.where(place < F.when(F.col("toxic") > 0, part[1]).otherwise(part[0]))
     texts = documents.select("doc_id", "text").where(F.char_length("text") <= SAMPLE_CHARS)
-    rows = texts.join(drawn, "doc_id").select("toxic", "text").collect()
+    # The sample is bounded, so its ids go to the texts and no text is shuffled.
+    rows = texts.join(F.broadcast(drawn), "doc_id").select("toxic", "text").collect()
     # Copies of a text teach nothing new, and would stand for a habit of many writers.
     toxic, ordinary = (sorted({row["text"] for row in rows if (row["toxic"] > 0) == label}) for label in (True, False))
     return train(toxic, ordinary, 1 / part[1], 1 / part[0])
