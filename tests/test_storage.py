@@ -70,12 +70,17 @@ def test_staging_replaces_only_its_batch(spark, data_dir, scratch):
     assert bag(read_staging(spark, root, "2025-01-02")) == bag(raw.where(F.col("batch_date") == "2025-01-02"))
 
 
-def test_quarantine_replaces_batch_even_when_empty(spark, data_dir, scratch):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_quarantine_replaces_batch_even_when_empty(spark, data_dir, scratch, mode):
     rejects = read_table(spark, f"{data_dir}/sf0.01", "party_rejects")
     root = f"{scratch}/quarantine"
     write_quarantine_history(rejects, root)
     batch = rejects.agg(F.min("batch_date")).first()[0]
-    write_quarantine(rejects.where("false"), root, batch)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        write_quarantine(rejects.where("false"), root, batch)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     back = read_quarantine(spark, root)
     assert back.where(F.col("batch_date") == batch).count() == 0
     assert bag(back) == bag(rejects.where(F.col("batch_date") != batch))
