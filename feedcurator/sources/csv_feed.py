@@ -20,6 +20,11 @@ can be quarantined as ``MALFORMED_ROW``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,25 +35,21 @@ CORRUPT_COLUMN = "_corrupt_record"
 MALFORMED_COLUMN = "malformed_line"
 
 
-def csv_options(corrupt_column: str = CORRUPT_COLUMN) -> dict[str, str]:
-    """Reader options for the landed feed files."""
-    return {
-        "header": "true",
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": corrupt_column,
-        "timestampFormat": TIMESTAMP_FORMAT,
-        "dateFormat": DATE_FORMAT,
-        "timeZone": "UTC",
-        "quote": '"',
-        "escape": '"',
-        "encoding": "UTF-8",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-
+#: How the text of one line is parsed.
+LINE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "timestampFormat": TIMESTAMP_FORMAT,
+    "dateFormat": DATE_FORMAT,
+    "timeZone": "UTC",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
-def read_schema(feed_schema: T.StructType = FEED_SCHEMA, corrupt_column: str = CORRUPT_COLUMN) -> T.StructType:
-    return T.StructType(list(feed_schema.fields) + [T.StructField(corrupt_column, T.StringType())])
+#: A line of which some field opens a quote that never closes.
+OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+$'
 
 
 def landing_glob(landing_root: str, batch_date: str | None = None, pattern: str = "*") -> str:
@@ -70,18 +71,55 @@ def lineage_columns(path: Column, lineage_root: str | None) -> tuple[Column, Col
     return F.concat_ws("/", F.lit(lineage_root.rstrip("/")), batch, name), batch
 
 
-def typed_rows(raw: DataFrame, corrupt_column: str, lineage_root: str | None, feed_schema: T.StructType):
-    """Feed columns, lineage and the malformed-line text from a raw CSV read."""
-    source_file, batch = lineage_columns(F.col("_metadata.file_path"), lineage_root)
-    # Always true, but it references every parsed field: a query that only needs
-    # the malformed text still makes Spark parse (and check) the whole line.
-    all_fields = F.length(F.concat_ws("\u0001", *[F.col(f.name).cast("string") for f in feed_schema.fields])) >= 0
-    malformed = F.when(all_fields, F.regexp_replace(F.col(corrupt_column), "\r$", ""))
-    return raw.select(
-        *[F.col(f.name) for f in feed_schema.fields],
+def without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of one task (line, path, block_start) without the first line of each file.
+
+    A task reads one block of a file after another, each from its start, so a file's first
+    line is where the path or block changes to a block at byte 0.
+    """
+    before = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        path, start = batch["path"], batch["block_start"]
+        same = pc.and_(pc.equal(path[1:], path[:-1]), pc.equal(start[1:], start[:-1]))
+        continued = pa.concat_arrays([pa.array([before == (path[0], start[0])]), same])
+        before = (path[-1], start[-1])
+        yield batch.filter(pc.or_(continued, pc.greater(start, 0)))
+
+
+def typed_lines(lines: DataFrame, lineage_root: str | None, feed_schema: T.StructType = FEED_SCHEMA) -> DataFrame:
+    """Feed columns, lineage and the malformed-line text from a text read of landed files.
+
+    Lines end at a line feed only. Python tasks drop each file's first line; the rest is
+    parsed by Spark's own CSV parser.
+    """
+    data = lines.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    ).mapInArrow(without_first_lines, "line string, path string, block_start long")
+    fields = [*feed_schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())]
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
+    parsed = (
+        data.withColumn("line", F.regexp_replace("line", "\r$", ""))
+        .where(F.col("line") != "")
+        .withColumn("parsed", F.from_csv("line", schema, LINE_OPTIONS))
+    )
+    # The parser also takes signed years of five and more digits, which the format does not allow.
+    times = [f.name for f in feed_schema.fields if isinstance(f.dataType, (T.TimestampType, T.DateType))]
+    long_year = {name: F.coalesce(F.year(F.col("parsed")[name]) > 9999, F.lit(False)) for name in times}
+    open_quote = F.contains("line", F.lit('"')) & F.col("line").rlike(OPEN_QUOTE)
+    malformed = reduce(Column.__or__, long_year.values(), F.col("parsed")[CORRUPT_COLUMN].isNotNull() | open_quote)
+    source_file, batch = lineage_columns(F.col("path"), lineage_root)
+    return parsed.select(
+        *[
+            (F.when(~long_year[f.name], F.col("parsed")[f.name]) if f.name in long_year else F.col("parsed")[f.name]).alias(f.name)
+            for f in feed_schema.fields
+        ],
         source_file.alias("source_file"),
         batch.alias("batch_date"),
-        malformed.alias(MALFORMED_COLUMN),
+        F.when(malformed, F.col("line")).alias(MALFORMED_COLUMN),
     )
 
 
@@ -96,18 +134,9 @@ def read_landed(
 
     Columns: the feed columns, ``source_file``, ``batch_date`` and
     ``malformed_line`` (raw text of a malformed line, else null).
-
-    Spark's CSV column pruning parses only the fields a query uses, which would
-    hide lines malformed in the other fields, so it is switched off for the
-    session: malformed capture needs every field parsed.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    raw = (
-        spark.read.schema(read_schema(feed_schema))
-        .options(**csv_options())
-        .csv(landing_glob(landing_root, batch_date))
-    )
-    return typed_rows(raw, CORRUPT_COLUMN, lineage_root, feed_schema)
+    lines = spark.read.option("lineSep", "\n").text(landing_glob(landing_root, batch_date))
+    return typed_lines(lines, lineage_root, feed_schema)
 
 
 def malformed_lines(typed: DataFrame) -> DataFrame:

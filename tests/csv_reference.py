@@ -43,7 +43,8 @@ PARSERS = [str, _ts, str, _date, str, _bool, _ts]
 def parse_line(text: str):
     """(typed values, malformed) of one data line."""
     unbalanced = False
-    fields = next(csv.reader([text], strict=False))
+    # Python's reader refuses a carriage return inside a line; another control character stands in.
+    fields = [f.replace("\x1d", "\r") for f in next(csv.reader([text.replace("\r", "\x1d")], strict=False))]
     # An opening quote that never closes leaves the rest of the line in one field.
     stripped = text
     in_q = False

@@ -9,6 +9,7 @@ import pytest
 import csv_reference
 from feedcurator.sources import csv_feed
 from feedcurator.spec import FEED_COLUMNS
+from feedcurator.streaming import ingest
 
 
 def land(rows_by_file, root):
@@ -124,3 +125,38 @@ def test_every_landed_file_is_read_whatever_its_name(spark, scratch):
     land(files, scratch)
     assert {row.party_key for row in csv_feed.read_landed(spark, scratch).collect()} == {"part-0.csv", "late.csv", "rerun-2.txt"}
     assert csv_feed.landing_manifest(spark, scratch).first()["file_count"] == 1
+
+
+def test_lines_that_a_plain_csv_read_would_lose(spark, scratch):
+    # Made-up lines: a first line that is empty, one of only spaces, a carriage return inside
+    # a line, a signed year, a quote that never closes in the last field.
+    files = {
+        "/x/2025-01-01/a.csv": ["", "a,2024-01-01T00:00:00,Ann,1990-01-01,SG,true,", "   ", "", "\r"],
+        "/x/2025-01-01/b.csv": ["  ", "b,2024-01-01T00:00:00,B\ro,1990-01-01,SG,true,", "c,+12025-01-01T00:00:00,Cy,+11990-01-01,SG,true,"],
+        "/x/2025-01-02/c.csv": ["header", "header", 'd,,,,,,"2024-01-01T00:00:00', ",,,,,,"],
+        "/x/2025-01-02/d.csv": ["header only"],
+    }
+    land(files, scratch)
+    rows, bad = expected(files)
+    lines = csv_feed.read_landed(spark, scratch, lineage_root="/x")
+    stream = ingest.landing_stream(spark, scratch, lineage_root="/x").writeStream.format("parquet")
+    stream.option("checkpointLocation", f"{scratch}-log").trigger(availableNow=True).start(f"{scratch}-out").awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}-out")
+    for typed in (lines, streamed):
+        # What follows a quote that never closes is not defined beyond the line being malformed.
+        whole = typed.where("party_key is null or party_key <> 'd'").select(*FEED_COLUMNS, "source_file")
+        assert collections.Counter(map(tuple, whole.collect())) == collections.Counter({r: n for r, n in rows.items() if r[0] != "d"})
+        assert collections.Counter(map(tuple, csv_feed.malformed_lines(typed).collect())) == bad
+
+
+def test_first_lines_go_once_however_a_file_is_split(spark, scratch):
+    files = {f"2025-01-01/{name}": ["key"] + [f"{name}{i},,,,,," for i in range(400)] for name in "abc"}
+    land(files, scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        typed = csv_feed.read_landed(spark, scratch)
+        assert typed.rdd.getNumPartitions() > 3
+        assert sorted(row.party_key for row in typed.collect()) == sorted(f"{name}{i}" for name in "abc" for i in range(400))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
