@@ -2,8 +2,10 @@
 
 Each text is sampled by minimizers: of every few neighbouring five-word shingles, the one
 with the smallest hash is a seed, so two texts that share a run of words share its seeds.
-The first document that holds a seed stands for all others, so a passage in a million
-documents gives a million matches and not their pairs. Matches of two documents that keep
+Seeds count only where repeated ones follow each other for the length of a passage. The first
+document that holds a seed so stands for all others, so a passage in a million documents gives
+a million matches and not their pairs, and a document that quotes a passage in part does not
+hide its whole copies. Matches of two documents that keep
 their order are chained with a Fenwick tree, at a cost for gaps. Along a chain the seeds of
 both sides are aligned, and enough of them must agree.
 """
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcurator.llm.text import slices, split_words
@@ -108,6 +110,20 @@ def passages_of(matches: dict[str, np.ndarray], min_words: int, similarity: floa
                 yield int(a[i]), int(a[j]) + SHINGLE - 1, int(b[i]), int(b[j]) + SHINGLE - 1, len(own) / float(along)
 
 
+def in_long_runs(found: DataFrame, least_words: int) -> DataFrame:
+    """Seeds that several documents hold, where such seeds run on for ``least_words`` in a document.
+
+    Every passage lies in such a run on both of its sides.
+    """
+    holders = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = found.join(holders.where("last > first").select("hash"), "hash", "left_semi")
+    in_order, in_run = Window.partitionBy("doc_id").orderBy("word"), Window.partitionBy("doc_id", "run")
+    apart = F.when(F.col("word") - F.lag("word").over(in_order) > MOST_GAP, 1).otherwise(0)
+    runs = repeated.withColumn("apart", apart).withColumn("run", F.sum("apart").over(in_order))
+    length = F.max("word").over(in_run) - F.min("word").over(in_run) + SHINGLE
+    return runs.withColumn("length", length).where(F.col("length") >= least_words).select(found.columns)
+
+
 def shared_passages(documents: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of ``doc_id``, ``text`` rows that an earlier document (by doc_id) also holds.
 
@@ -132,14 +148,16 @@ def shared_passages(documents: DataFrame, min_words: int = 50, similarity: float
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     rows.mapInArrow(sample, "hash long, doc_id long, word int, seed int").write.parquet(path)
-    found = spark.read.parquet(path)
+    # A passage of min_words surely spans so many words from its first to its last seed.
+    spanned = min_words - 2 * (WINDOW - 1)
+    kept = work_dir(spark, "passage-runs")
+    in_long_runs(spark.read.parquet(path), spanned).write.parquet(kept)
+    found = spark.read.parquet(kept)
     place = F.struct("doc_id", "word", "seed")
     shared = found.groupBy("hash").agg(F.min(place).alias("source"), F.max("doc_id").alias("last")).where("last > source.doc_id")
     matches = found.join(shared.select("hash", "source"), "hash").where("doc_id > source.doc_id")
     own = F.struct("word", "seed", F.col("source.word").alias("source_word"), F.col("source.seed").alias("source_seed"))
     pairs = matches.groupBy("doc_id", F.col("source.doc_id").alias("source_id")).agg(F.collect_list(own).alias("matches"))
-    # A passage of min_words surely spans so many words from its first to its last seed.
-    spanned = min_words - 2 * (WINDOW - 1)
     enough = F.array_max("matches.word") - F.array_min("matches.word") + SHINGLE >= spanned
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

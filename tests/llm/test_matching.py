@@ -66,6 +66,16 @@ def test_shared_passages_are_found_and_cut(documents):
     assert 8 in cut and 9 in cut and passages.shared_passages(documents.limit(0)).count() == 0
 
 
+def test_a_partial_quote_does_not_hide_whole_copies(spark):
+    rng = random.Random(8)
+    shared = prose(rng, 60).split()
+    quote = " ".join(shared[:28])
+    texts = [f"{prose(rng, 80)} {quote} {prose(rng, 80)}", *(f"{prose(rng, 70)} {' '.join(shared)} {prose(rng, 70)}" for _ in range(3))]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.source_id) for row in found} == {(2, 1), (3, 1)}
+    assert all(row.first_word <= 79 and row.last_word >= 120 for row in found)
+
+
 def test_loose_copies_chain_across_edits():
     rng = random.Random(5)
     a = list(range(0, 300, 5))
