@@ -7,7 +7,7 @@ document that holds a seed so stands for all others, so a passage in a million d
 a million matches and not their pairs, and a document that quotes a passage in part does not
 hide its whole copies. Matches of two documents that keep
 their order are chained with a Fenwick tree, at a cost for gaps. Along a chain the seeds of
-both sides are aligned, and enough of them must agree.
+both sides are aligned, and every stretch in which enough of them agree is a passage.
 """
 
 from __future__ import annotations
@@ -98,16 +98,40 @@ def chain(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
+def stretches(a: np.ndarray, b: np.ndarray, words: np.ndarray, min_words: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """First and last match of the stretches of a chain that are long enough and agree enough.
+
+    ``a`` and ``b`` number the seeds of both sides, ``words`` are their places (one row a side).
+    The stretches are few, may overlap, and cover every match that lies in any such stretch.
+    """
+    n = len(a)
+    if n >= similarity * (max(a[-1] - a[0], b[-1] - b[0]) + 1):
+        reach = np.full(1, n - 1)
+    else:
+        # From i to j enough seeds agree where neither surplus falls by more than 1 - similarity.
+        surplus = np.arange(n) - similarity * np.stack([a, b])
+        least = surplus - (1 - similarity) - 1e-9
+        reach = np.array([i + np.flatnonzero((surplus[:, i:] >= least[:, i : i + 1]).all(axis=0))[-1] for i in range(n)])
+    starts = np.flatnonzero((words[:, reach] - words[:, : len(reach)]).min(axis=0) + SHINGLE >= min_words)
+    end = -1
+    while len(starts := starts[reach[starts] > end]):
+        # Of those that leave no match out, the one that reaches farthest.
+        near = starts[starts <= max(end + 1, starts[0])]
+        first = int(near[np.argmax(reach[near])])
+        end = int(reach[first])
+        yield first, end
+
+
 def passages_of(matches: dict[str, np.ndarray], min_words: int, similarity: float) -> Iterator[tuple]:
     """Aligned passages of one pair of documents: word ranges on both sides, and the share of
     seeds that agree along the passage."""
     a, b = matches["word"], matches["source_word"]
     for own in chain(a, b):
-        i, j = own[0], own[-1]
-        if min(a[j] - a[i], b[j] - b[i]) + SHINGLE >= min_words:
-            along = max(matches["seed"][j] - matches["seed"][i], matches["source_seed"][j] - matches["source_seed"][i]) + 1
-            if len(own) >= similarity * along:
-                yield int(a[i]), int(a[j]) + SHINGLE - 1, int(b[i]), int(b[j]) + SHINGLE - 1, len(own) / float(along)
+        seed, source_seed = matches["seed"][own], matches["source_seed"][own]
+        for first, last in stretches(seed, source_seed, np.stack([a[own], b[own]]), min_words, similarity):
+            i, j = own[first], own[last]
+            along = max(seed[last] - seed[first], source_seed[last] - source_seed[first]) + 1
+            yield int(a[i]), int(a[j]) + SHINGLE - 1, int(b[i]), int(b[j]) + SHINGLE - 1, (last - first + 1) / float(along)
 
 
 def in_long_runs(found: DataFrame, least_words: int) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -76,13 +77,19 @@ def test_a_partial_quote_does_not_hide_whole_copies(spark):
     assert all(row.first_word <= 79 and row.last_word >= 120 for row in found)
 
 
+def test_exact_passages_around_an_unshared_stretch_are_both_found():
+    # Two passages of ten shared seeds each, and six seeds between them that differ.
+    seed = np.array([*range(3, 13), *range(19, 29)])
+    matches = {"seed": seed, "source_seed": seed + 2, "word": 5 * seed, "source_word": 5 * seed + 10}
+    found = sorted(passages.passages_of(matches, 50, 0.8))
+    assert found == [(15, 64, 25, 74, 1.0), (95, 144, 105, 154, 1.0)]
+
+
 def test_loose_copies_chain_across_edits():
     rng = random.Random(5)
     a = list(range(0, 300, 5))
     b = [x + 1000 + (3 if x > 150 else 0) for x in a]
     noise = [(rng.randrange(300), rng.randrange(5000)) for _ in range(5)]
-    import numpy as np
-
     xs, ys = (np.array([*own, *(n[i] for n in noise)]) for i, own in enumerate((a, b)))
     best = max(passages.chain(xs, ys), key=len)
     assert set(range(len(a))) <= set(best.tolist())
