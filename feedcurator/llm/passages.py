@@ -26,6 +26,8 @@ from feedcurator.session import work_dir
 SHINGLE, WINDOW = 5, 10
 #: Cost of a word between two matches of a chain, where a match is worth one, and most such words.
 GAP_COST, MOST_GAP = 0.02, 40
+#: Words next to a place that are compared one by one for the exact ends of a passage.
+AROUND = 2 * WINDOW
 PASSAGE_SCHEMA = "doc_id long, first_word int, last_word int, source_id long, source_first int, source_last int, similarity double"
 
 
@@ -148,13 +150,80 @@ def in_long_runs(found: DataFrame, least_words: int) -> DataFrame:
     return runs.withColumn("length", length).where(F.col("length") >= least_words).select(found.columns)
 
 
+def words_around(found: DataFrame, documents: DataFrame) -> DataFrame:
+    """Hashes of the words before (backwards) and after both ends of passages, on both sides.
+
+    Each text is read once for all places asked for, so a passage in many documents does not
+    send its source's text to each of them.
+    """
+    ends = [("doc_id", "first_word"), ("doc_id", "last_word"), ("source_id", "source_first"), ("source_id", "source_last")]
+    places = F.explode(F.array(*(F.struct(F.col(doc).alias("doc_id"), F.col(word).alias("at")) for doc, word in ends)))
+    asked = found.select(places.alias("place")).select("place.*").distinct().groupBy("doc_id").agg(F.collect_list("at").alias("asked"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, result = split_words(batch["text"]), []
+            hashes = word_hashes(words.values).astype("<u4")
+            for doc, own, a, b in zip(batch["doc_id"].to_pylist(), batch["asked"].to_pylist(), words.first, words.first[1:]):
+                for at in own:
+                    before, after = hashes[max(a, a + at - AROUND) : a + at], hashes[a + at + 1 : min(b, a + at + 1 + AROUND)]
+                    if at < b - a:
+                        result.append((doc, at, before[::-1].tobytes(), after.tobytes()))
+            columns = list(zip(*result)) or [()] * 4
+            types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "at", "before", "after"])
+
+    texts = documents.join(asked, "doc_id").select("doc_id", "text", "asked")
+    around = texts.mapInArrow(read, "doc_id long, at int, before binary, after binary")
+    # Rows that share a doc_id may differ around a place; one of them counts.
+    return around.groupBy("doc_id", "at").agg(F.min("before").alias("before"), F.min("after").alias("after"))
+
+
+def with_exact_ends(found: DataFrame, documents: DataFrame, min_words: int) -> DataFrame:
+    """Passages with both ends moved out as far as the words of both sides are equal.
+
+    Those that then have fewer than ``min_words`` on either side are left out.
+    """
+    spark, path = found.sparkSession, work_dir(found.sparkSession, "passage-ends")
+
+    @F.arrow_udf("int")
+    def equal_words(own: pa.Array, other: pa.Array) -> pa.Array:
+        """Number of equal word hashes before the first that differs."""
+        result = []
+        for x, y in zip(own.to_pylist(), other.to_pylist()):
+            size = min(len(x or b""), len(y or b"")) // 4
+            differ = np.flatnonzero(np.frombuffer(x or b"", "<u4")[:size] != np.frombuffer(y or b"", "<u4")[:size])
+            result.append(int(differ[0]) if len(differ) else size)
+        return pa.array(result, pa.int32())
+
+    words_around(found, documents).write.parquet(path)
+    around = spark.read.parquet(path)
+    for doc, word, side, name in [
+        ("doc_id", "first_word", "before", "own_before"),
+        ("source_id", "source_first", "before", "source_before"),
+        ("doc_id", "last_word", "after", "own_after"),
+        ("source_id", "source_last", "after", "source_after"),
+    ]:
+        found = found.join(around.select(F.col("doc_id").alias(doc), F.col("at").alias(word), F.col(side).alias(name)), [doc, word], "left")
+    back, on = equal_words("own_before", "source_before"), equal_words("own_after", "source_after")
+    moved = found.withColumn("back", back).withColumn("on", on).select(
+        "doc_id",
+        (F.col("first_word") - F.col("back")).alias("first_word"),
+        (F.col("last_word") + F.col("on")).alias("last_word"),
+        "source_id",
+        (F.col("source_first") - F.col("back")).alias("source_first"),
+        (F.col("source_last") + F.col("on")).alias("source_last"),
+        "similarity",
+    )
+    return moved.where(F.least(F.expr("last_word - first_word"), F.expr("source_last - source_first")) + 1 >= min_words)
+
+
 def shared_passages(documents: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of ``doc_id``, ``text`` rows that an earlier document (by doc_id) also holds.
 
     Returns one row per passage: doc_id, first_word and last_word (from 0; words end at ASCII
     white space, A-Z are lower-cased), the same of the source, and the share of sampled
-    five-word shingles that agree. Passages of ``min_words`` are found whole but for up to
-    ``WINDOW`` - 1 words at either end. Null, empty and short texts have none; rows that share
+    five-word shingles that agree. Both ends are exact, and both sides have ``min_words``. Null, empty and short texts have none; rows that share
     a doc_id count as one document; rows without a doc_id are left out, as no passage could
     name them. Other columns are ignored.
     """
@@ -195,7 +264,9 @@ def shared_passages(documents: DataFrame, min_words: int = 50, similarity: float
             names = ["doc_id", "first_word", "last_word", "source_id", "source_first", "source_last", "similarity"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    return pairs.where(enough).mapInArrow(align, PASSAGE_SCHEMA)
+    aligned = work_dir(spark, "passages-aligned")
+    pairs.where(enough).mapInArrow(align, PASSAGE_SCHEMA).write.parquet(aligned)
+    return with_exact_ends(spark.read.parquet(aligned), rows, min_words)
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

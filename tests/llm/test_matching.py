@@ -85,6 +85,15 @@ def test_exact_passages_around_an_unshared_stretch_are_both_found():
     assert found == [(15, 64, 25, 74, 1.0), (95, 144, 105, 154, 1.0)]
 
 
+def test_passages_have_exact_ends_and_length(spark):
+    rng = random.Random(12)
+    texts, shared = [], {49: prose(rng, 49), 50: prose(rng, 50), 90: prose(rng, 90)}
+    for _ in range(2):
+        texts += [f"{prose(rng, 60)} start{len(texts)} {shared[n]} end{len(texts)} {prose(rng, 60)}" for n in shared]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(tuple(row)[:6] for row in found) == [(4, 61, 110, 1, 61, 110), (5, 61, 150, 2, 61, 150)]
+
+
 def test_loose_copies_chain_across_edits():
     rng = random.Random(5)
     a = list(range(0, 300, 5))
