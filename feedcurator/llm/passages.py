@@ -4,8 +4,9 @@ Each text is sampled by minimizers: of every few neighbouring five-word shingles
 with the smallest hash is a seed, so two texts that share a run of words share its seeds.
 Seeds count only where repeated ones follow each other for the length of a passage. The first
 document that holds a seed so stands for all others, so a passage in a million documents gives
-a million matches and not their pairs, and a document that quotes a passage in part does not
-hide its whole copies. Matches of two documents that keep
+a million matches and not their pairs. Where that leaves a run of repeated seeds uncovered, as
+earlier documents hold parts of it, the first document with several of its seeds together is
+taken. Matches of two documents that keep
 their order are chained with a Fenwick tree, at a cost for gaps. Along a chain the seeds of
 both sides are aligned, and every stretch in which enough of them agree is a passage.
 """
@@ -150,6 +151,131 @@ def in_long_runs(found: DataFrame, least_words: int) -> DataFrame:
     return runs.withColumn("length", length).where(F.col("length") >= least_words).select(found.columns)
 
 
+def open_runs(words: np.ndarray, spans: list[tuple[int, int]], least_words: int) -> Iterator[tuple[int, int]]:
+    """Runs of matched seeds that are long enough for a passage and not covered by ``spans``."""
+    words = np.unique(words)
+    covered = np.zeros(len(words), bool)
+    for first, last in spans:
+        covered[np.searchsorted(words, first - WINDOW) : np.searchsorted(words, last + WINDOW, "right")] = True
+    cuts = np.flatnonzero(np.diff(words) > MOST_GAP) + 1
+    for run, done in zip(np.split(words, cuts), np.split(covered, cuts)):
+        if run[-1] - run[0] + SHINGLE >= least_words and not done.all():
+            yield int(run[0]), int(run[-1])
+
+
+def align(matches: DataFrame, min_words: int, spanned: int, similarity: float) -> DataFrame:
+    """Passages of ``spanned`` words and more along matches of doc_id, word, seed, source and reach.
+
+    Rows without a source are runs of matches that passages of ``min_words`` leave uncovered.
+    """
+    names = ("word", "seed", "source_word", "source_seed")
+    source = [F.coalesce(f"source.{name}", F.lit(0)).alias(to) for name, to in (("doc_id", "source_id"), ("word", "source_word"), ("seed", "source_seed"))]
+    own = F.struct("word", "seed", "reach", *source)
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            result = []
+            for doc, own in zip(batch["doc_id"].to_pylist(), batch["matches"]):
+                values = np.stack([own.values.field(name).to_numpy().astype(np.int64) for name in ("source_id", *names)])
+                reach = own.values.field("reach").to_numpy()
+                values = with_members(values, reach) if reach.any() else values
+                values, spans = values[:, np.lexsort(values[::-1])], []
+                if not values.size:
+                    continue
+                values = values[:, np.append(True, (np.diff(values) != 0).any(axis=0))]
+                for part in np.split(values, np.flatnonzero(np.diff(values[0])) + 1, axis=1):
+                    if part[1, -1] - part[1, 0] + SHINGLE >= spanned:
+                        for a, b, c, d, share in passages_of(dict(zip(names, part[1:])), spanned, similarity):
+                            result.append((doc, a, b, int(part[0, 0]), c, d, share))
+                            if min(b - a, d - c) + 1 >= min_words:
+                                spans.append((a, b))
+                result += [(doc, a, b, None, None, None, None) for a, b in open_runs(values[1], spans, spanned)]
+            columns = list(zip(*result)) or [()] * 7
+            types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
+            columns = [pa.array(c, t) for c, t in zip(columns, types)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first_word", "last_word", "source_id", "source_first", "source_last", "similarity"])
+
+    return matches.groupBy("doc_id").agg(F.collect_list(own).alias("matches")).mapInArrow(passages, PASSAGE_SCHEMA)
+
+
+def run_keys(place: np.ndarray, hashes: np.ndarray, seed: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each seed and those up to ``reach`` words on, with their distances, and their number.
+
+    ``place`` rises, by more than ``reach`` from text to text.
+    """
+    size = np.searchsorted(place, place + reach, "right") - np.arange(len(place))
+    keys = np.full(len(place), reach, np.uint64)
+    for k in range(int(size.max(initial=0))):
+        own = np.flatnonzero(size > k)
+        apart = ((place[own + k] - place[own]) << 32) + seed[own + k] - seed[own]
+        for value in (hashes[own + k].view(np.uint64), apart.view(np.uint64)):
+            keys[own] = (keys[own] ^ value) * np.uint64(0x9E3779B97F4A7C15)
+            keys[own] ^= keys[own] >> np.uint64(29)
+    return keys.view(np.int64), size
+
+
+def run_matches(found: DataFrame, left: DataFrame, reaches: tuple[int, ...]) -> DataFrame:
+    """Matches of the seeds in the runs ``left`` with the first document that holds several together.
+
+    Each seed and those in the next words, up to each of ``reaches``, count as one. So a document
+    that holds only single seeds of a passage does not stand for it. Seeds without a match come
+    with a negative reach.
+    """
+    spark, path = found.sparkSession, work_dir(found.sparkSession, "passage-keys")
+    spans = left.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("spans"))
+    is_open = F.coalesce(F.exists("spans", lambda x: F.col("word").between(x.first_word, x.last_word)), F.lit(False))
+    seeds_of = found.join(spans, "doc_id", "left").select("doc_id", "word", "seed", "hash", is_open.alias("open"))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_documents(batches):
+            doc, word, seed, hashes = (table[name].to_numpy() for name in ("doc_id", "word", "seed", "hash"))
+            place = (np.cumsum(np.diff(doc, prepend=doc[:1]) != 0) << 32) + word
+            for reach in reaches:
+                key, size = run_keys(place, hashes, seed.astype(np.int64), reach)
+                columns = table.drop_columns("hash").append_column("key", pa.array(key)).append_column("reach", pa.array(np.full(len(key), reach, np.int32)))
+                yield from columns.filter(pa.array((size > 1) | table["open"].to_numpy())).combine_chunks().to_batches()
+
+    in_order = seeds_of.repartition("doc_id").sortWithinPartitions("doc_id", "word")
+    in_order.mapInArrow(keys, "doc_id long, word int, seed int, open boolean, key long, reach int").write.parquet(path)
+    runs = spark.read.parquet(path)
+    last = F.max(F.when(F.col("open"), F.col("doc_id")))
+    first = runs.groupBy("key").agg(F.min(F.struct("doc_id", "word", "seed")).alias("source"), last.alias("last")).where("last > source.doc_id")
+    matched = runs.where("open").join(first.select("key", "source"), "key", "left")
+    reach = F.when(F.col("doc_id") > F.col("source.doc_id"), F.col("reach")).otherwise(-1)
+    return matched.select("doc_id", "word", "seed", "source", reach.alias("reach"))
+
+
+def whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of batches in order of doc_id, cut only between documents."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        doc = batch["doc_id"].to_numpy()
+        start = int(np.searchsorted(doc, doc[-1])) if len(doc) else 0
+        if start or (kept and len(doc) and kept[-1]["doc_id"][-1].as_py() != doc[0]):
+            yield pa.Table.from_batches([*kept, batch.slice(0, start)])
+            kept = []
+        kept.append(batch.slice(start))
+    if kept:
+        yield pa.Table.from_batches(kept)
+
+
+def with_members(values: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Matches of all seeds that each match stands for: those up to ``reach`` words on."""
+    word, at = np.unique(values[1], return_index=True)
+    seed, values, reach = values[2][at], values[:, reach >= 0], reach[reach >= 0]
+    begin = np.searchsorted(word, values[1])
+    size = np.searchsorted(word, values[1] + reach, "right") - begin
+    own = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+    source, first_word, first_seed, source_word, source_seed = np.repeat(values, size, axis=1)
+    return np.stack([source, word[own], seed[own], source_word + word[own] - first_word, source_seed + seed[own] - first_seed])
+
+
+def widest(found: DataFrame) -> DataFrame:
+    """Passages that do not lie inside another one of their document."""
+    before = Window.partitionBy("doc_id").orderBy("first_word", F.desc("last_word"), "source_id", "source_first").rowsBetween(Window.unboundedPreceding, -1)
+    return found.withColumn("reached", F.max("last_word").over(before)).where("reached is null or last_word > reached").drop("reached")
+
+
 def words_around(found: DataFrame, documents: DataFrame) -> DataFrame:
     """Hashes of the words before (backwards) and after both ends of passages, on both sides.
 
@@ -248,25 +374,19 @@ def shared_passages(documents: DataFrame, min_words: int = 50, similarity: float
     found = spark.read.parquet(kept)
     place = F.struct("doc_id", "word", "seed")
     shared = found.groupBy("hash").agg(F.min(place).alias("source"), F.max("doc_id").alias("last")).where("last > source.doc_id")
-    matches = found.join(shared.select("hash", "source"), "hash").where("doc_id > source.doc_id")
-    own = F.struct("word", "seed", F.col("source.word").alias("source_word"), F.col("source.seed").alias("source_seed"))
-    pairs = matches.groupBy("doc_id", F.col("source.doc_id").alias("source_id")).agg(F.collect_list(own).alias("matches"))
-    enough = F.array_max("matches.word") - F.array_min("matches.word") + SHINGLE >= spanned
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            result = []
-            for doc, source, own in zip(batch["doc_id"].to_pylist(), batch["source_id"].to_pylist(), batch["matches"]):
-                values = {name: own.values.field(name).to_numpy().astype(np.int64) for name in ("word", "seed", "source_word", "source_seed")}
-                result += [(doc, a, b, source, c, d, s) for a, b, c, d, s in passages_of(values, spanned, similarity)]
-            columns = list(zip(*result)) or [()] * 7
-            types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
-            names = ["doc_id", "first_word", "last_word", "source_id", "source_first", "source_last", "similarity"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-
+    matches = found.join(shared.select("hash", "source"), "hash").where("doc_id > source.doc_id").withColumn("reach", F.lit(0))
     aligned = work_dir(spark, "passages-aligned")
-    pairs.where(enough).mapInArrow(align, PASSAGE_SCHEMA).write.parquet(aligned)
-    return with_exact_ends(spark.read.parquet(aligned), rows, min_words)
+    align(matches, min_words, spanned, similarity).write.parquet(f"{aligned}/single")
+    single = spark.read.parquet(f"{aligned}/single")
+    left = single.where("source_id is null")
+    passages = single.where("source_id is not null")
+    if not left.isEmpty():
+        # Every shared passage has a run of the second length; every holder of one of the third holds
+        # min_words of it; the first finds copies with an edit every few seeds.
+        reaches = (2 * WINDOW, spanned + SHINGLE - 1, min_words + WINDOW - 1 - SHINGLE)
+        align(run_matches(found, left, reaches), min_words, spanned, similarity).write.parquet(f"{aligned}/runs")
+        passages = passages.union(spark.read.parquet(f"{aligned}/runs").where("source_id is not null"))
+    return widest(with_exact_ends(passages, rows, min_words))
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

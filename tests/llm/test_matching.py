@@ -77,6 +77,16 @@ def test_a_partial_quote_does_not_hide_whole_copies(spark):
     assert all(row.first_word <= 79 and row.last_word >= 120 for row in found)
 
 
+def test_whole_copies_are_found_behind_quotes_and_frequent_lines(spark):
+    rng = random.Random(9)
+    shared, lines = prose(rng, 100).split(), [prose(rng, 35) for _ in range(4)]
+    around = lambda text: f"{prose(rng, 60)} {text} {prose(rng, 60)}"
+    texts = [around(" ".join(shared[30:70])), *(around(" ".join(shared)) for _ in range(3))]
+    texts += [*map(around, lines), *(around(" ".join(lines)) for _ in range(2))]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(tuple(row)[:4] for row in found) == [(2, 60, 159, 1), (3, 60, 159, 1), (9, 60, 199, 8)]
+
+
 def test_exact_passages_around_an_unshared_stretch_are_both_found():
     # Two passages of ten shared seeds each, and six seeds between them that differ.
     seed = np.array([*range(3, 13), *range(19, 29)])
