@@ -31,6 +31,10 @@ ASIDE = frozenset(
 )
 #: Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Blocks that may begin inside a p only by ending it; parts of tables and captions do not.
+ENDS_P = BLOCKS - frozenset("caption tbody td tfoot th thead tr".split())
+#: Elements other than blocks whose content does not end a p around them.
+P_SCOPE = frozenset("button object template".split())
 #: Elements that hold one region of a page.
 REGIONS = frozenset("article main section div td body".split())
 #: Words in class, id or role that mark the same kinds of text as ASIDE.
@@ -51,8 +55,8 @@ class PageLines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = self.regions = 0
-        #: Open elements as (name, whether their text is left out, region).
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
+        #: Open elements as (name, whether their text is left out, region, whether in an article or main).
+        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
 
     def end_line(self) -> None:
         if self.text:
@@ -65,17 +69,28 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            if tag in ENDS_P:
+                self.end_paragraph()
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID:
             return
-        _, out, region = self.open[-1]
+        _, out, region, inside = self.open[-1]
         if not out:
             out = tag in ASIDE or any(value and name in ("class", "id", "role") and ASIDE_NAMES.search(value) for name, value in attrs)
-            if tag in REGIONS and not any(name in ("article", "main") for name, _, _ in self.open[-8:]):
+            if tag in REGIONS and not inside:
                 self.regions += 1
                 region = self.regions
-        self.open.append((tag, out, region))
+        self.open.append((tag, out, region, inside or tag in ("article", "main")))
+
+    def end_paragraph(self) -> None:
+        """Closes an open p, which has no end tag where another block begins."""
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at][0] == "p":
+                del self.open[at:]
+                break
+            if self.open[at][0] in BLOCKS or self.open[at][0] in P_SCOPE:
+                break
 
     def handle_endtag(self, tag):
         self.tags += 1
