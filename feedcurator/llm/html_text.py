@@ -37,10 +37,12 @@ ENDS_P = BLOCKS - frozenset("caption tbody td tfoot th thead tr".split())
 P_SCOPE = frozenset("button object template".split())
 #: Elements that hold one region of a page.
 REGIONS = frozenset("article main section div td body".split())
-#: Words in class, id or role that mark the same kinds of text as ASIDE.
+#: Elements that hold the article, whatever their names say about what else is in them.
+NEVER_ASIDE = frozenset("html body main article".split())
+#: Whole names in class, id or role that mark the same kinds of text as ASIDE.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|"
-    r"menu|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|"
+    r"menu|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|\s)",
     re.IGNORECASE,
 )
 #: Width of the filter, in lines.
@@ -77,7 +79,8 @@ class PageLines(HTMLParser):
             return
         _, out, region, inside = self.open[-1]
         if not out:
-            out = tag in ASIDE or any(value and name in ("class", "id", "role") and ASIDE_NAMES.search(value) for name, value in attrs)
+            named = any(value and name in ("class", "id", "role") and ASIDE_NAMES.search(value) for name, value in attrs)
+            out = tag in ASIDE or (named and tag not in NEVER_ASIDE)
             if tag in REGIONS and not inside:
                 self.regions += 1
                 region = self.regions
