@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcurator.llm import contamination, html_text, language_model, packing, passages, simhash, token_counts, token_files, top_k, toxicity
+from feedcurator.llm import (
+    centroids,
+    contamination,
+    html_text,
+    language_model,
+    merkle,
+    minhash,
+    packing,
+    passages,
+    simhash,
+    token_counts,
+    token_files,
+    top_k,
+    toxicity,
+)
 from feedcurator.llm.encoding import tokenizer_file
 from feedcurator.session import work_dir
 
@@ -82,3 +96,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a model that a seventh of them is held out of."""
     documents = stored(spark, tables_dir, "documents").withColumn("held_out", fold(7) == 2)
     return language_model.score_texts(documents)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored vector with its cluster of 8 and the quality of the clustering."""
+    return centroids.cluster_vectors(stored(spark, tables_dir, "embeddings"), k=8, rounds=10)
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document checked against a manifest of them all, half of them after losing their line feeds."""
+    documents = stored(spark, tables_dir, "documents")
+    whole = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 1
+    received = F.when(whole, F.col("text")).otherwise(F.replace("text", F.lit("\n"), F.lit("")))
+    return merkle.verify(merkle.write_manifest(documents, work_dir(spark, "manifest"), {"text": received}))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of those that share 85% of their five-word shingles."""
+    return minhash.near_duplicate_sets(stored(spark, tables_dir, "documents"), shingle=5, percent=85)
