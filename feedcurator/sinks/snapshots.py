@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from feedcurator.spec import FEED_SCHEMA
 
 _VERSION = re.compile(r"^v(\d{6,})$")
+_UNIQUE = "_ONE_ROW_PER_KEY"
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -143,6 +144,15 @@ class SnapshotStore:
             moved = moved.hint("rebalance", *self.partition_by)
         return self.commit(untouched.select(*cols).unionByName(moved), rows_per_file, rebalance=False)
 
+    def mark_unique(self, path: str) -> None:
+        """Record that a committed snapshot holds one row per key."""
+        fs, p = hadoop_fs(self.spark, f"{path}/{_UNIQUE}")
+        fs.create(p, True).close()
+
+    def is_unique(self, path: str) -> bool:
+        """Whether a snapshot is known to hold one row per key."""
+        return path_exists(self.spark, f"{path}/{_UNIQUE}")
+
     def tag(self, path: str, text: str) -> None:
         """Record ``text`` in a ``_TAG`` file inside a committed snapshot.
 

@@ -130,7 +130,7 @@ def read_landed(
     lineage_root: str | None = None,
     feed_schema: T.StructType = FEED_SCHEMA,
 ) -> DataFrame:
-    """Typed rows of the landed files, one batch or all.
+    """Typed rows of the landed files, one batch or all; ``{a,b}`` names several batches.
 
     Columns: the feed columns, ``source_file``, ``batch_date`` and
     ``malformed_line`` (raw text of a malformed line, else null).
@@ -139,10 +139,10 @@ def read_landed(
     return typed_lines(lines, lineage_root, feed_schema)
 
 
-def malformed_lines(typed: DataFrame) -> DataFrame:
-    """(source_file, raw_line) of every malformed line, repeats kept."""
+def malformed_lines(typed: DataFrame, *others: str) -> DataFrame:
+    """(source_file, raw_line) of every malformed line, and ``others`` of its columns; repeats kept."""
     return typed.where(F.col(MALFORMED_COLUMN).isNotNull()).select(
-        "source_file", F.col(MALFORMED_COLUMN).alias("raw_line")
+        "source_file", F.col(MALFORMED_COLUMN).alias("raw_line"), *others
     )
 
 
