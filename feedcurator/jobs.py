@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedcurator.functions.rules import quality_flag as quality_flag_column
 from feedcurator.functions.rules import stamp_ingest_time as stamp
-from feedcurator.operators import approx, audit, dedup, history, joins, profiles, validation
+from feedcurator.operators import approx, audit, dedup, history, joins, profiles, validation, versions
 from feedcurator.plans import backfill as backfill_plans
 from feedcurator.plans.backfill import backfill_plan as backfill_plan_op
 from feedcurator.plans import upsert as upsert_plan
@@ -267,8 +267,8 @@ def broadcast_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def salted_join(spark: SparkSession, root: str) -> DataFrame:
-    """The country enrichment with every country spread over 20 salts."""
-    return joins.salted_join(_t(spark, root, "party_deltas"), _t(spark, root, "country_codes"), "country", "code")
+    """The country enrichment with countries spread over as many tasks as their rows need."""
+    return joins.hot_key_join(_t(spark, root, "party_deltas"), _t(spark, root, "country_codes"), "country", "code")
 
 
 def skewed_key_join(spark: SparkSession, root: str) -> DataFrame:
@@ -299,6 +299,21 @@ def curated_change_summary(spark: SparkSession, root: str) -> DataFrame:
     return history.curated_change_summary(_t(spark, root, "party_curated"), _stamped_deltas(spark, root))
 
 
+def party_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a party's data and deletion state stayed the same."""
+    return versions.version_history(_t(spark, root, "party_curated"), _t(spark, root, "party_deltas"))
+
+
+def party_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Active and deleted parties per country after each day's load."""
+    return versions.counts_by_day(_t(spark, root, "party_curated"), _t(spark, root, "party_deltas"))
+
+
+def same_person_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Active parties that share a name and a date of birth with another one."""
+    return versions.same_people(_t(spark, root, "party_curated"), _t(spark, root, "party_deltas"))
+
+
 # Merges and layouts
 
 

@@ -38,19 +38,19 @@ def approx_ingest_lag_quantiles(raw: DataFrame, accuracy: int = 10_000, spec: Fe
     )
 
 
-def approx_hot_keys(raw: DataFrame, min_share: float = 0.01, spec: FeedSpec = PARTY_FEED) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows, with their share.
-
-    Per-key counts are combined map-side before the shuffle, so every task sends
-    at most one partial count per key it saw; the total is a one-row aggregate
-    joined by broadcast. The shares are exact, which is within any error bound
-    a sketch would promise.
+def approx_hot_keys(
+    raw: DataFrame, min_share: float = 0.01, tracked: int = 16_384, spec: FeedSpec = PARTY_FEED
+) -> DataFrame:
+    """Keys holding at least ``min_share`` of all rows, with their estimated share.
+
+    Every task keeps one frequent-items sketch of at most ``tracked`` keys; sketches are
+    merged, so no key is shuffled and one scan is enough. An estimate is off by at most
+    3.5 / ``tracked`` of all rows (0.02%). Keys are listed from three quarters of ``min_share``
+    on, so none that reaches it is missed and none below half of it is listed. Null keys
+    count as rows, but are never listed.
     """
-    keyed = raw.where(F.col(spec.key).isNotNull())
-    counts = keyed.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.broadcast(raw.agg(F.count(F.lit(1)).alias("_total")))
-    return (
-        counts.crossJoin(total)
-        .where(F.col("_n") >= F.lit(min_share) * F.col("_total"))
-        .select(spec.key, (F.col("_n") / F.col("_total")).alias("approx_share"))
-    )
+    listed = int(2 / min_share)
+    top = F.expr(f"approx_top_k({spec.key}, {listed}, {tracked}) FILTER (WHERE {spec.key} IS NOT NULL)")
+    found = raw.agg(top.alias("_top"), F.count(F.lit(1)).alias("_total")).select("_total", F.inline("_top"))
+    share = F.col("count") / F.col("_total")
+    return found.where(share >= 0.75 * min_share).select(F.col("item").alias(spec.key), share.alias("approx_share"))

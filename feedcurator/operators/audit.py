@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedcurator.operators.joins import hot_key_join
 from feedcurator.spec import PARTY_FEED, FeedSpec
 from feedcurator.sources.tables import filter_batch
 
@@ -136,15 +137,16 @@ def rejected_records(
     """
     rej = filter_batch(rejects, batch_date, spec.batch)
     cur = curated.select(F.col(spec.key).alias("_ck")).where(F.col("_ck").isNotNull())
+    cur = cur.withColumn("_found", F.lit("YES"))
     return (
-        rej.join(cur, rej[spec.key] == cur["_ck"], "left")
+        hot_key_join(rej, cur, spec.key, "_ck", "left")
         .select(
-            rej[spec.key],
-            rej[spec.event_time],
-            rej["reject_reason"],
-            rej[spec.ingest_time],
-            rej[spec.batch],
-            F.when(F.col("_ck").isNotNull(), F.lit("YES")).otherwise(F.lit("NO")).alias("exists_in_curated"),
+            spec.key,
+            spec.event_time,
+            "reject_reason",
+            spec.ingest_time,
+            spec.batch,
+            F.coalesce("_found", F.lit("NO")).alias("exists_in_curated"),
         )
         .orderBy(F.col("reject_reason").asc_nulls_first(), F.col(spec.key).asc_nulls_first())
     )
@@ -202,9 +204,11 @@ FROM party_rejects GROUP BY batch_date, reject_reason
 def reject_recovery_summary(rejects: DataFrame, curated: DataFrame, spec: FeedSpec = PARTY_FEED) -> DataFrame:
     """Per batch and reason: rejected rows, their distinct keys, and how many of those keys are current."""
     keys = curated.select(F.col(spec.key).alias("_ck")).where(F.col("_ck").isNotNull()).distinct()
-    joined = rejects.join(keys, rejects[spec.key] == keys["_ck"], "left")
+    # One row per key, batch and reason, so a hot key takes no more part in the join than others.
+    counted = rejects.groupBy(spec.batch, "reject_reason", spec.key).agg(F.count(F.lit(1)).alias("_n"))
+    joined = counted.join(keys, counted[spec.key] == keys["_ck"], "left")
     return joined.groupBy(spec.batch, "reject_reason").agg(
-        F.count(F.lit(1)).alias("rejected_rows"),
+        F.sum("_n").alias("rejected_rows"),
         F.count_distinct(spec.key).alias("rejected_keys"),
         F.count_distinct("_ck").alias("keys_in_curated"),
     )
@@ -263,12 +267,13 @@ def audit_reports(
         .agg(F.count(F.lit(1)).alias("duplicate_key_groups"))
     )
     keys = curated.select(F.col(spec.key).alias("_ck")).where(F.col("_ck").isNotNull()).distinct()
+    rejected = rej_b.groupBy(spec.batch, spec.key).agg(F.count(F.lit(1)).alias("_n"))
     rej_stats = (
-        rej_b.join(keys, rej_b[spec.key] == keys["_ck"], "left")
+        rejected.join(keys, rejected[spec.key] == keys["_ck"], "left")
         .groupBy(spec.batch)
         .agg(
-            F.count(F.lit(1)).alias("rejected_rows"),
-            F.count_if(F.col("_ck").isNotNull()).alias("rejected_in_curated"),
+            F.sum("_n").alias("rejected_rows"),
+            F.sum(F.when(F.col("_ck").isNotNull(), F.col("_n"))).alias("rejected_in_curated"),
         )
     )
     summary = (

@@ -1,13 +1,12 @@
 """Joins for lookups and skewed keys.
 
-- :func:`broadcast_join` broadcasts the small side only after checking its row
-  count against a bound, and falls back to a shuffle join above it.
+- :func:`broadcast_join` lets Spark broadcast the small side while its bytes allow,
+  and shuffles both sides beyond that.
 - :func:`salted_join` spreads a hot key of the large side over ``salt_factor``
   tasks by hashing each large row to one salt and copying each small row once
   per salt; it matches exactly the pairs of the plain join.
-- :func:`hot_key_join` finds the few keys holding more than a given share of the
-  large side, salts only those and joins the rest plainly; for joins where
-  both sides are large (:func:`skewed_key_join`).
+- :func:`hot_key_join` gives each key as many salts as its size needs, one for
+  most; for joins where both sides are large (:func:`skewed_key_join`).
 """
 
 from __future__ import annotations
@@ -17,6 +16,12 @@ from pyspark.sql import functions as F
 
 from feedcurator.spec import SALT_FACTOR
 
+#: Rows of one key that a single task should join.
+ROWS_PER_TASK = 1_000_000
+#: Most keys that can be spread, which bounds the list of them.
+MOST_HOT_KEYS = 10_000
+
+
 def broadcast_join(
     large: DataFrame,
     small: DataFrame,
@@ -80,38 +85,44 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
     return [r[0] for r in hot.collect()]
 
 
+def key_salts(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys with more rows than one task should take, and over how many tasks to spread each.
+
+    Counted over the key column alone and combined map-side. A key is listed only if it also
+    holds more than one in MOST_HOT_KEYS of all rows, so the result has fewer rows than that.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    total = F.broadcast(counts.agg(F.sum("_n").alias("_total")))
+    hot = counts.crossJoin(total).where((F.col("_n") > rows_per_task) & (F.col("_n") * MOST_HOT_KEYS > F.col("_total")))
+    return hot.select("_hot", F.ceil(F.col("_n") / rows_per_task).alias("_salts"))
+
+
 def hot_key_join(
     large: DataFrame,
     small: DataFrame,
     large_key: str,
     small_key: str | None = None,
-    salt_factor: int = SALT_FACTOR,
-    min_share: float = 0.01,
-    hot: list | None = None,
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Inner equi-join where both sides may be large and a few keys are hot.
+    """Inner or left equi-join where both sides may be large and a few keys are hot.
 
-    Rows of keys holding more than ``min_share`` of ``large`` go through
-    :func:`salted_join` (spread over ``salt_factor`` tasks, with only those keys'
-    small rows copied); all other rows take a plain shuffle join. Output layout
-    as :func:`broadcast_join`. Null keys never match.
+    Each key is spread over as many tasks as its rows in ``large`` need: cold keys have the
+    one salt 0, and only rows of hot keys are copied on the other side. So one join reads each
+    side once, and its largest task does not grow with the data. Output layout as
+    :func:`broadcast_join`. Null keys never match.
     """
     small_key = small_key or large_key
-    hot = hot_keys(large, large_key, min_share) if hot is None else hot
     others = [c for c in small.columns if c != small_key]
-    if not hot:
-        right = small.withColumnRenamed(small_key, "_sk")
-        joined = large.join(right, large[large_key] == right["_sk"], "inner")
-        return joined.select(*[large[c] for c in large.columns], *others)
-    hot_large = large.where(F.col(large_key).isin(hot))
-    hot_small = small.where(F.col(small_key).isin(hot))
-    cold_large = large.where(~F.col(large_key).isin(hot))
-    cold_small = small.where(~F.col(small_key).isin(hot)).withColumnRenamed(small_key, "_sk")
-    cold = cold_large.join(cold_small, cold_large[large_key] == cold_small["_sk"], "inner").select(
-        *[cold_large[c] for c in large.columns], *others
-    )
-    salted = salted_join(hot_large, hot_small, large_key, small_key, salt_factor)
-    return salted.unionByName(cold)
+    salts = F.broadcast(key_salts(large, large_key, rows_per_task))
+    # Repeated rows get different salts where different tasks read them.
+    chance = F.pmod(F.xxhash64(*large.columns, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
+    left = large.join(salts, large[large_key] == F.col("_hot"), "left").select(*large.columns, chance.alias("_salt"))
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_salts", F.lit(1)) - 1))
+    right = small.join(salts, small[small_key] == F.col("_hot"), "left")
+    right = right.select(F.col(small_key).alias("_sk"), copies.alias("_ss"), *(F.col(c).alias(f"_s_{c}") for c in others))
+    joined = left.join(right, (F.col(large_key) == F.col("_sk")) & (F.col("_salt") == F.col("_ss")), how)
+    return joined.select(*large.columns, *(F.col(f"_s_{c}").alias(c) for c in others))
 
 
 def skewed_key_join(
@@ -119,17 +130,15 @@ def skewed_key_join(
     curated: DataFrame,
     key: str = "party_key",
     time_column: str = "source_updated_at",
-    salt_factor: int = SALT_FACTOR,
-    min_share: float = 0.01,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Raw rows joined to current rows of the same key, with whether the raw version is newer.
 
-    Both sides can be large, so neither is broadcast; keys holding more than
-    ``min_share`` of the raw rows are salted over ``salt_factor`` tasks.
+    Both sides can be large, so neither is broadcast; keys with many raw rows are spread.
     """
     cur = curated.select(F.col(key), F.col(time_column).alias("curated_source_updated_at"))
     left = deltas.select(key, "batch_date", time_column)
-    return hot_key_join(left, cur, key, key, salt_factor, min_share).select(
+    return hot_key_join(left, cur, key, rows_per_task=rows_per_task).select(
         key,
         "batch_date",
         time_column,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from feedcurator.functions.rules import stamp_ingest_time
 from feedcurator.operators.dedup import latest_per_key
 from feedcurator.operators.history import merge_touched
+from feedcurator.operators.joins import hot_keys
 from feedcurator.operators.validation import CLEAN, classify_rows, gate_stats
 from feedcurator.sinks.snapshots import SnapshotStore, path_exists
 from feedcurator.spec import DEFAULT_AS_OF, PARTY_FEED, FeedSpec
@@ -62,7 +63,7 @@ def sequential_backfill(
     clean_path = f"{store.root}/_clean-{uuid.uuid4().hex[:12]}"
     if pending:
         due = stamped.where(F.col(spec.batch).isin(pending))
-        clean = classify_rows(due, spec, as_of).where(F.col("disposition") == CLEAN).select(*raw.columns)
+        clean = classify_rows(due, spec, as_of, hot_keys=hot_keys(due, spec.key)).where(F.col("disposition") == CLEAN).select(*raw.columns)
         clean.write.mode("errorifexists").partitionBy(spec.batch).parquet(clean_path)
 
     statuses = []

@@ -93,6 +93,18 @@ def test_approximations_within_bounds(tables):
     assert all(shares[k] >= 0.005 and abs(s - shares[k]) <= 0.001 for k, s in listed.items())
 
 
+def test_hot_keys_are_found_among_many_keys_without_a_shuffle_by_key(spark):
+    # Keys 0 to 39 hold from 0.2% to 1.9% of the rows, null 5%, and all others one row each.
+    rows = spark.range(400_000).select(F.explode(F.array_repeat("id", F.when(F.col("id") < 40, 1_000 + 200 * F.col("id")).otherwise(1).cast("int"))).alias("k"))
+    rows = rows.withColumn("party_key", F.when(F.rand(1) > 0.05, F.col("k").cast("string"))).repartition(8)
+    found = approx.approx_hot_keys(rows)
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    listed, total = dict(found.collect()), rows.count()
+    shares = {key: n / total for key, n in rows.where("k < 40 and party_key is not null").groupBy("party_key").count().collect()}
+    assert {key for key, share in shares.items() if share >= 0.01} <= set(listed)
+    assert all(shares[key] >= 0.005 and abs(share - shares[key]) <= min(0.001, 0.1 * shares[key]) for key, share in listed.items())
+
+
 def test_lag_quantiles_within_rank_bound(tables):
     raw = tables["party_deltas"]
     lag = (F.unix_seconds("ingested_at") - F.unix_seconds("source_updated_at")) / 3600.0
@@ -143,14 +155,30 @@ def test_union_by_name_keeps_every_row(tables):
     assert u.columns == [*FEED_COLUMNS, "batch_date", "source_file"]
 
 
-def test_hot_key_join_equals_plain_join(tables):
-    raw, cur = tables["party_deltas"], tables["party_curated"]
-    plain = raw.join(cur.select("party_key", F.col("source_updated_at").alias("c")), "party_key")
-    assert "PK000000000000" in joins.hot_keys(raw, "party_key", 0.01)
-    got = joins.hot_key_join(raw, cur.select("party_key", F.col("source_updated_at").alias("c")), "party_key")
-    assert bag(got.select(*plain.columns)) == bag(plain)
-    direct = joins.skewed_key_join(raw, cur)
-    assert direct.count() == plain.count()
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_key_join_equals_plain_join(tables, how):
+    raw = tables["party_deltas"]
+    # The other side shares a column name.
+    cur = tables["party_curated"].select("party_key", F.col("source_updated_at").alias("batch_date"))
+    plain = raw.join(cur.withColumnRenamed("batch_date", "c"), "party_key", how).select(*raw.columns, "c")
+    for rows_per_task in (1_000_000, 20):
+        assert bag(joins.hot_key_join(raw, cur, "party_key", how=how, rows_per_task=rows_per_task)) == bag(plain)
+    salts = dict(joins.key_salts(raw, "party_key", 20).collect())
+    assert salts["PK000000000000"] == math.ceil(raw.where("party_key = 'PK000000000000'").count() / 20)
+
+
+def test_no_task_of_a_hot_key_join_takes_more_than_its_share(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("k"), "id")
+    other = spark.range(40_000).select(F.col("id").alias("k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = joins.hot_key_join(rows, other, "k", rows_per_task=500)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(sizes) == 40_000 and max(sizes) < 2 * 40_000 / len(sizes)
 
 
 def test_incremental_merge_equals_full_merge(spark, tables, scratch):
