@@ -117,10 +117,10 @@ def plan_sequences(counts: np.ndarray) -> Plan:
     return Plan(*(np.array([run[i] for run in runs], np.int64) for i in range(4)))
 
 
-def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
+def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, size: int, with_ids: bool = False) -> DataFrame:
     """Encoded documents as pieces of at most ``size`` ids; of a longer one, the first piece
     takes the odd rest. ``part`` and ``nth`` number the pieces of each length."""
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth", *["ids"] * with_ids]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
@@ -144,23 +144,27 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, size: int) ->
             seen += np.bincount(length, minlength=size + 1)
             columns = [batch["doc_id"].take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length)]
             columns += [pa.array(crc, pa.int64()), pa.array(np.full(len(doc), part), pa.int32()), pa.array(nth)]
+            if with_ids:  # the pieces lie end to end
+                columns.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long")
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
+    return rows.mapInArrow(pieces, schema + ", ids array<int>" * with_ids)
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, size: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, size: int = 2048, with_ids: bool = False) -> DataFrame:
     """Places every document of ``doc_id``, ``text`` rows into sequences of ``size`` ids.
 
-    One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset. Only
+    One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset and, if
+    asked for, the ids themselves. Only
     documents longer than a sequence are cut. A null text counts as empty and still has
     its end id; rows that share a doc_id are packed separately; an empty table gives no
     rows; other columns are ignored.
     """
     spark = documents.sparkSession
     path = work_dir(spark, "pieces")
-    cut_pieces(documents, tokenizer, end_id, size).write.parquet(path)
+    cut_pieces(documents, tokenizer, end_id, size, with_ids).write.parquet(path)
     pieces = spark.read.parquet(path)
     numbers = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     counts = np.zeros(size + 1, np.int64)
@@ -171,15 +175,14 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, size:
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     ranked = pieces.join(numbers.select("part", "length", before.alias("before")), ["part", "length"])
 
+    kept, ids = ["doc_id", "piece", "start", "length", "ids_crc32"], ["ids"] * with_ids
+
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sequence, offset = plan.place(batch["length"].to_numpy(), batch["rank"].to_numpy())
-            kept = [batch[name] for name in ("doc_id", "piece", "start", "length", "ids_crc32")]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(sequence), pa.array(offset)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"],
-            )
-
-    return ranked.select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("rank")
-    ).mapInArrow(placed, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+            places = plan.place(batch["length"].to_numpy(), batch["rank"].to_numpy())
+            columns = [*(batch[name] for name in kept), *map(pa.array, places), *(batch[name] for name in ids)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "sequence_id", "offset", *ids])
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    rank = (F.col("before") + F.col("nth")).alias("rank")
+    return ranked.select(*kept, rank, *ids).mapInArrow(placed, schema + ", ids array<int>" * with_ids)

@@ -27,6 +27,8 @@ from feedcurator.session import work_dir
 SHINGLE, WINDOW = 5, 10
 #: Cost of a word between two matches of a chain, where a match is worth one, and most such words.
 GAP_COST, MOST_GAP = 0.02, 40
+#: Text handled at once, which bounds the memory of a task.
+SLICE = 1 << 20
 #: Words next to a place that are compared one by one for the exact ends of a passage.
 AROUND = 2 * WINDOW
 PASSAGE_SCHEMA = "doc_id long, first_word int, last_word int, source_id long, source_first int, source_last int, similarity double"
@@ -63,41 +65,67 @@ def seeds(hashes: np.ndarray, first: np.ndarray, shingle: int = SHINGLE, window:
     return places, mixed[places]
 
 
-def chain(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
+def diagonals(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matches in an order in which those that move on alike follow each other, and where each such run starts.
+
+    No step within a run is long enough to be worth a break.
+    """
+    order = np.lexsort((a, b - a))
+    breaks = (np.diff((b - a)[order]) != 0) | (2 * GAP_COST * np.diff(a[order]) >= 1 - 1e-9)
+    return order, np.concatenate([[0], np.flatnonzero(breaks) + 1, [len(a)]])
+
+
+def chain(a: np.ndarray, b: np.ndarray, least: int = 0) -> list[np.ndarray]:
     """Best chains of matches (a[i], b[i]) that rise on both sides; every match is in one at most.
 
+    Chains that span fewer than ``least`` words of the first side are left out.
+
     A chain is worth its matches less ``GAP_COST`` for every word that either side moves on.
+    Matches that move on alike are linked as one, so a copy costs no more than its edits.
     """
-    order = np.lexsort((-b, a))
-    rank = np.searchsorted(np.unique(b), b) + 1
-    size = int(rank.max())
+    order, bounds = diagonals(a, b)
+    first, last = order[bounds[:-1]], order[bounds[1:] - 1]
+    worth = (np.diff(bounds) - GAP_COST * (a[last] - a[first] + b[last] - b[first])).tolist()
+    ends = np.unique(b[last])
+    below, rank = np.searchsorted(ends, b[first]).tolist(), (np.searchsorted(ends, b[last]) + 1).tolist()
+    begun, done = (GAP_COST * (a[first] + b[first])).tolist(), (GAP_COST * (a[last] + b[last])).tolist()
+    size, ended = len(ends), np.argsort(a[last], kind="stable").tolist()
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
-    value, previous = np.zeros(len(a)), np.full(len(a), -1)
-    for i in order.tolist():
-        at, best = int(rank[i]) - 1, (-np.inf, -1)
+    value, previous = [0.0] * len(first), [-1] * len(first)
+    start, stop, next_ended = a[first].tolist(), a[last].tolist(), 0
+    for i in np.lexsort((b[first], a[first])).tolist():
+        # Runs that ended before this one starts can come before it.
+        while stop[ended[next_ended]] < start[i]:
+            own = ended[next_ended]
+            at, entry, next_ended = rank[own], (value[own] + done[own], own), next_ended + 1
+            while at <= size:
+                if entry > tree[at]:
+                    tree[at] = entry
+                at += at & -at
+        at, best = below[i], (0.0, -1)
         while at:
-            best = max(best, tree[at])
+            if tree[at] > best:
+                best = tree[at]
             at &= at - 1
-        moved = GAP_COST * float(a[i] + b[i])
-        if best[0] - moved > 0:
-            value[i], previous[i] = 1 + best[0] - moved, best[1]
-        else:
-            value[i] = 1
-        at, entry = int(rank[i]), (value[i] + moved, i)
-        while at <= size:
-            tree[at] = max(tree[at], entry)
-            at += at & -at
-    free, chains = np.ones(len(a), bool), []
-    for i in np.argsort(-value, kind="stable").tolist():
+        value[i] = worth[i]
+        if best[0] > begun[i]:
+            value[i], previous[i] = worth[i] + best[0] - begun[i], best[1]
+    free, chains = [True] * len(first), []
+    for i in np.argsort(-np.array(value), kind="stable").tolist():
         links = []
         while i >= 0 and free[i]:
             free[i] = False
             links.append(i)
             i = previous[i]
-        if links:
-            own = np.array(links[::-1])
-            far = (np.diff(a[own]) > MOST_GAP) | (np.diff(b[own]) > MOST_GAP)
-            chains.extend(np.split(own, np.flatnonzero(far) + 1))
+        if not links or stop[links[0]] - start[links[-1]] + SHINGLE < least:
+            continue
+        own = [order[bounds[i] : bounds[i + 1]] for i in links[::-1]]
+        if len(own) > 1:
+            own = [np.concatenate(own)]
+            far = (np.diff(a[own[0]]) > MOST_GAP) | (np.diff(b[own[0]]) > MOST_GAP)
+            if far.any():
+                own = np.split(own[0], np.flatnonzero(far) + 1)
+        chains += own
     return chains
 
 
@@ -108,13 +136,10 @@ def stretches(a: np.ndarray, b: np.ndarray, words: np.ndarray, min_words: int, s
     The stretches are few, may overlap, and cover every match that lies in any such stretch.
     """
     n = len(a)
-    if n >= similarity * (max(a[-1] - a[0], b[-1] - b[0]) + 1):
-        reach = np.full(1, n - 1)
-    else:
-        # From i to j enough seeds agree where neither surplus falls by more than 1 - similarity.
-        surplus = np.arange(n) - similarity * np.stack([a, b])
-        least = surplus - (1 - similarity) - 1e-9
-        reach = np.array([i + np.flatnonzero((surplus[:, i:] >= least[:, i : i + 1]).all(axis=0))[-1] for i in range(n)])
+    # From i to j enough seeds agree where neither surplus falls by more than 1 - similarity.
+    surplus = np.arange(n) - similarity * np.stack([a, b])
+    least = surplus - (1 - similarity) - 1e-9
+    reach = np.array([i + np.flatnonzero((surplus[:, i:] >= least[:, i : i + 1]).all(axis=0))[-1] for i in range(n)])
     starts = np.flatnonzero((words[:, reach] - words[:, : len(reach)]).min(axis=0) + SHINGLE >= min_words)
     end = -1
     while len(starts := starts[reach[starts] > end]):
@@ -129,7 +154,16 @@ def passages_of(matches: dict[str, np.ndarray], min_words: int, similarity: floa
     """Aligned passages of one pair of documents: word ranges on both sides, and the share of
     seeds that agree along the passage."""
     a, b = matches["word"], matches["source_word"]
-    for own in chain(a, b):
+    places = [matches[name].tolist() for name in ("word", "source_word", "seed", "source_seed")]
+    for own in chain(a, b, min_words):
+        x, y = int(own[0]), int(own[-1])
+        words, source_words, seeds_, source_seeds = ((place[x], place[y]) for place in places)
+        if min(words[1] - words[0], source_words[1] - source_words[0]) + SHINGLE < min_words:
+            continue
+        along = max(seeds_[1] - seeds_[0], source_seeds[1] - source_seeds[0]) + 1
+        if len(own) >= similarity * along:
+            yield words[0], words[1] + SHINGLE - 1, source_words[0], source_words[1] + SHINGLE - 1, len(own) / along
+            continue
         seed, source_seed = matches["seed"][own], matches["source_seed"][own]
         for first, last in stretches(seed, source_seed, np.stack([a[own], b[own]]), min_words, similarity):
             i, j = own[first], own[last]
@@ -137,6 +171,26 @@ def passages_of(matches: dict[str, np.ndarray], min_words: int, similarity: floa
             yield int(a[i]), int(a[j]) + SHINGLE - 1, int(b[i]), int(b[j]) + SHINGLE - 1, (last - first + 1) / float(along)
 
 
+def plain_copies(values: np.ndarray, spanned: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Picks the sources whose matches with a document need no chaining, all at once.
+
+    ``values``: source, word, seed, source word and source seed of the matches, sorted. Where
+    both sides of a source move on alike and no step is worth breaking a chain, the one chain
+    is all of them. Returns where each source's matches start, with their number at the end,
+    which sources are settled, and the passages among those: first and last match and the
+    share of seeds that agree.
+    """
+    source, word, seed, source_word, source_seed = values
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(source)) + 1, [len(source)]])
+    first, last = bounds[:-1], bounds[1:] - 1
+    breaks = (np.diff(source_word - word) != 0) | (np.diff(source_seed - seed) != 0) | (2 * GAP_COST * np.diff(word) >= 1 - 1e-9)
+    before = np.append(0, np.cumsum(breaks))
+    share = (last - first + 1) / (seed[last] - seed[first] + 1)
+    settled = (before[last] == before[first]) & (share >= similarity)
+    long = settled & (word[last] - word[first] + SHINGLE >= spanned)
+    return bounds, settled, np.stack([first[long], last[long], share[long]])
+
+
 def in_long_runs(found: DataFrame, least_words: int) -> DataFrame:
     """Seeds that several documents hold, where such seeds run on for ``least_words`` in a document.
 
@@ -183,7 +237,14 @@ def align(matches: DataFrame, min_words: int, spanned: int, similarity: float) -
                 if not values.size:
                     continue
                 values = values[:, np.append(True, (np.diff(values) != 0).any(axis=0))]
-                for part in np.split(values, np.flatnonzero(np.diff(values[0])) + 1, axis=1):
+                bounds, settled, copies = plain_copies(values, spanned, similarity)
+                i, j = copies[:2].astype(np.int64)
+                ends = values[1, i], values[1, j] + SHINGLE - 1, values[0, i], values[3, i], values[3, j] + SHINGLE - 1
+                ends = [x.tolist() for x in ends]
+                result += zip([doc] * len(i), *ends, copies[2].tolist())
+                spans += [(a, b) for a, b in zip(*ends[:2]) if b - a + 1 >= min_words]
+                for k in np.flatnonzero(~settled).tolist():
+                    part = values[:, bounds[k] : bounds[k + 1]]
                     if part[1, -1] - part[1, 0] + SHINGLE >= spanned:
                         for a, b, c, d, share in passages_of(dict(zip(names, part[1:])), spanned, similarity):
                             result.append((doc, a, b, int(part[0, 0]), c, d, share))
@@ -287,7 +348,7 @@ def words_around(found: DataFrame, documents: DataFrame) -> DataFrame:
     asked = found.select(places.alias("place")).select("place.*").distinct().groupBy("doc_id").agg(F.collect_list("at").alias("asked"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             words, result = split_words(batch["text"]), []
             hashes = word_hashes(words.values).astype("<u4")
             for doc, own, a, b in zip(batch["doc_id"].to_pylist(), batch["asked"].to_pylist(), words.first, words.first[1:]):
@@ -356,7 +417,7 @@ def shared_passages(documents: DataFrame, min_words: int = 50, similarity: float
     spark, path = documents.sparkSession, work_dir(documents.sparkSession, "passages")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             words = split_words(batch["text"])
             places, hashes = seeds(word_hashes(words.values), words.first)
             text = np.searchsorted(words.first, places, side="right") - 1
@@ -414,11 +475,13 @@ def cut_passages(documents: DataFrame, found: DataFrame) -> DataFrame:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([without_words(text, [(x["a"], x["b"]) for x in own]) if own and text else text for text, own in pairs], pa.string())
 
-    span = F.struct(F.col("first_word").alias("a"), F.col("last_word").alias("b"))
-    spans = found.groupBy("doc_id").agg(F.collect_list(span).alias("_spans"))
-    joined = documents.join(spans, "doc_id", "left").withColumn("text", cut("text", "_spans"))
-    result = joined.where(F.col("_spans").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    span, name = F.struct(F.col("first_word").alias("a"), F.col("last_word").alias("b")), "_spans"
+    while name in documents.columns:
+        name += "_"
+    spans = found.groupBy("doc_id").agg(F.collect_list(span).alias(name))
+    joined = documents.join(spans, "doc_id", "left").withColumn("text", cut("text", name))
+    result = joined.where(F.col(name).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in documents.columns:
         length = F.char_length("text").cast(documents.schema["n_chars"].dataType)
-        result = result.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(length))
+        result = result.withColumn("n_chars", F.when(F.col(name).isNull(), F.col("n_chars")).otherwise(length))
     return result.select(documents.columns)

@@ -26,6 +26,8 @@ from feedcurator.session import work_dir
 
 #: Seed of the shingle hashes.
 SEED = 42
+#: Text fingerprinted at once, which bounds the memory of a task.
+SLICE = 1 << 20
 #: The lower bit of every two-bit segment.
 LOW_BITS = 0x5555555555555555
 
@@ -103,7 +105,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
     spark = documents.sparkSession
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(fingerprints(batch["text"], shingle))], names=["doc_id", "fp"])
 
     path = work_dir(spark, "fingerprints")
