@@ -36,8 +36,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs what is left into sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, size=2048)
+    """Packs what is left into sequences of 2,048 tokens, and returns the tokens with their places."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, size=2048, with_ids=True)
 
 
 STAGES = [
