@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcurator.llm.encoding import encoder
-from feedcurator.llm.text import slices
+from feedcurator.llm.text import return_memory, slices
 from feedcurator.session import work_dir
 
 #: Most patterns that take part in the fit; the pieces that others would hold are packed afterwards.
 PATTERNS = 60_000
+#: Text encoded at once, which bounds the memory of a task.
+SLICE = 1 << 20
 _RANKS = 1 << 48
 
 
@@ -124,7 +126,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, size: int, wit
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             ids, offsets = encoder(tokenizer).encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
@@ -147,6 +149,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, size: int, wit
             if with_ids:  # the pieces lie end to end
                 columns.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
             yield pa.RecordBatch.from_arrays(columns, names=names)
+        return_memory()
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"

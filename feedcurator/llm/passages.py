@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedcurator.llm.text import slices, split_words
+from feedcurator.llm.text import return_memory, slices, split_words
 from feedcurator.session import work_dir
 
 #: Words in a shingle, and neighbouring shingles of which one is a seed.
@@ -255,6 +255,7 @@ def align(matches: DataFrame, min_words: int, spanned: int, similarity: float) -
             types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
             columns = [pa.array(c, t) for c, t in zip(columns, types)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first_word", "last_word", "source_id", "source_first", "source_last", "similarity"])
+        return_memory()
 
     return matches.groupBy("doc_id").agg(F.collect_list(own).alias("matches")).mapInArrow(passages, PASSAGE_SCHEMA)
 
@@ -295,6 +296,7 @@ def run_matches(found: DataFrame, left: DataFrame, reaches: tuple[int, ...]) ->
                 key, size = run_keys(place, hashes, seed.astype(np.int64), reach)
                 columns = table.drop_columns("hash").append_column("key", pa.array(key)).append_column("reach", pa.array(np.full(len(key), reach, np.int32)))
                 yield from columns.filter(pa.array((size > 1) | table["open"].to_numpy())).combine_chunks().to_batches()
+        return_memory()
 
     in_order = seeds_of.repartition("doc_id").sortWithinPartitions("doc_id", "word")
     in_order.mapInArrow(keys, "doc_id long, word int, seed int, open boolean, key long, reach int").write.parquet(path)
@@ -359,6 +361,7 @@ def words_around(found: DataFrame, documents: DataFrame) -> DataFrame:
             columns = list(zip(*result)) or [()] * 4
             types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "at", "before", "after"])
+        return_memory()
 
     texts = documents.join(asked, "doc_id").select("doc_id", "text", "asked")
     around = texts.mapInArrow(read, "doc_id long, at int, before binary, after binary")
@@ -425,6 +428,7 @@ def shared_passages(documents: DataFrame, min_words: int = 50, similarity: float
             columns = [pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(text))]
             columns += [pa.array(places - words.first[text], pa.int32()), pa.array(number, pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, names=["hash", "doc_id", "word", "seed"])
+        return_memory()
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     rows.mapInArrow(sample, "hash long, doc_id long, word int, seed int").write.parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcurator.llm.components import connected_components
-from feedcurator.llm.text import slices, split_words
+from feedcurator.llm.text import return_memory, slices, split_words
 from feedcurator.session import work_dir
 
 #: Seed of the shingle hashes.
@@ -107,6 +107,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(fingerprints(batch["text"], shingle))], names=["doc_id", "fp"])
+        return_memory()
 
     path = work_dir(spark, "fingerprints")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -7,6 +7,7 @@ Python loop over every word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -64,6 +65,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
                 yield batch.slice(a, b - a)
 
 
+def return_memory() -> None:
+    """Gives freed memory back to the system.
+
+    Python workers wait for the next task beside those of other stages, so what one keeps
+    is missing elsewhere. Call it where a task ends.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not every C library has it
+        trim(0)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts end to end, and where each starts; null counts as empty."""
     texts = pc.fill_null(texts, "")

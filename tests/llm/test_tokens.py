@@ -69,6 +69,9 @@ def test_pieces_fill_sequences_without_gaps(documents):
         assert row.offset == ends.get(row.sequence_id, 0)
         ends[row.sequence_id] = row.offset + row.length
     assert max(ends.values()) <= 512
+    whole = packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), end_id=0, size=512, with_ids=True).collect()
+    assert key(row[:7] for row in whole) == key(map(tuple, found))
+    assert all(zlib.crc32(np.array(row.ids, "<u4").tobytes()) == row.ids_crc32 and len(row.ids) == row.length for row in whole)
 
 
 def test_patterns_pack_within_a_thousandth_of_the_bound():
