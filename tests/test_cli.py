@@ -1,5 +1,7 @@
 """The command line runs a job and writes its result to a new path."""
 
+import os
+
 from feedcurator.__main__ import job_names, main
 
 
@@ -11,3 +13,16 @@ def test_cli_writes_job_result(spark, data_dir, scratch):
     assert written.columns == ["batch_date", "raw_total", "raw_unique_keys", "raw_soft_deletes"]
     assert written.count() == spark.read.parquet(f"{data_dir}/sf0.001/party_deltas.parquet").select(
         "batch_date").distinct().count()
+
+
+def test_cli_loads_landed_days(spark, scratch):
+    for day in ("2025-01-01", "2025-01-02"):
+        os.makedirs(f"{scratch}/landing/{day}")
+        with open(f"{scratch}/landing/{day}/part-0.csv", "w") as file:  # a made-up customer
+            file.write(f"party_key,source_updated_at,name,dob,country,is_deleted,ingested_at\nP1,{day}T08:00:00,Ann,,SG,false,\n")
+    main(["daily_batch_run", scratch, "--date", "2025-01-02", "--out", f"{scratch}/day"])
+    main(["catch_up", scratch, "--out", f"{scratch}/rest"])
+    assert [row.status for row in spark.read.parquet(f"{scratch}/day").collect()] == ["MERGED"]
+    assert dict(spark.read.parquet(f"{scratch}/rest").select("batch_date", "status").collect()) == {
+        "2025-01-01": "MERGED", "2025-01-02": "SKIPPED"
+    }
