@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedcurator.llm.text import lower_bytes, split_words
+from feedcurator.llm.text import lower_bytes, return_memory, split_words
 
 #: Labelled texts to learn from, of either class at most, and characters read of each.
 SAMPLE_TOXIC, SAMPLE_ORDINARY, SAMPLE_CHARS = 1_500, 3_000, 20_000
@@ -193,6 +193,7 @@ def scorer(classifier: Classifier):
         for texts in batches:
             levels = np.array([gains.levels(text.as_py()) for text in texts], np.int64).reshape(-1, LEVELS)
             yield pa.array(classifier.score(levels), pa.float64())
+        return_memory()
 
     return score
 
