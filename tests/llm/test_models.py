@@ -76,6 +76,35 @@ def test_automaton_probabilities_add_up_to_one():
     assert np.allclose((10 ** language_model.backoff_automaton(counts).arcs).sum(axis=-1), 1)
 
 
+@pytest.mark.parametrize("held_out", [lambda i: i % 7 == 2, lambda i: True])
+def test_scores_follow_ngrams_of_rare_words(spark, monkeypatch, held_out):
+    # Small blocks and tasks, so that counts come from many of each.
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 600)
+    monkeypatch.setattr(language_model, "COUNTED", 300)
+    rng = random.Random(4)
+    rows = [(i, " ".join([prose(rng, 25), "the of the", rng.choice(("seldom seen words", "seen seldom words"))]), held_out(i)) for i in range(120)]
+    rows += [(200, None, held_out(200)), (201, "Ta", held_out(201)), (202, "words seen seldom", True)]
+    counts, texts = Counter(), {doc: [None, *(text or "").lower().split(), None] for doc, text, _ in rows}
+    for doc, _, out in rows:
+        for i in range(1, 0 if out else len(texts[doc])):
+            counts.update(tuple(texts[doc][i - n : i + 1]) for n in range(min(i, 2) + 1))
+    words = {gram: n for gram, n in counts.items() if len(gram) == 1}
+    total, kinds = sum(words.values()), max(len(words), 1)
+
+    def probability(history, word):
+        if not history:
+            return (counts[word,] or kinds) / (total + kinds)
+        failure = language_model.FAILURE[len(history) - 1]
+        return (counts[*history, word] + failure * probability(history[1:], word)) / (counts[history] + failure)
+
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        text = texts[row.doc_id]
+        want = sum(math.log10(probability(tuple(text[max(i - 2, 0) : i]), text[i])) for i in range(1, len(text)))
+        assert row.score == pytest.approx(want)
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="</p>"</script></head><body><nav><ul><li><a href=x>Home</a></ul></nav>
 <div class="ad">Buy this now, it is a very good offer.</div><article><h1>Head &amp; line</h1><p>First   <b>long</b> paragraph of the
 article, with some words.<p>Short.<p>Third paragraph, which is again somewhat longer.</article>
