@@ -4,9 +4,9 @@ The gate verdicts of all batches come from one aggregation. Each run computes th
 clean rows of the batches it is going to merge once, from the rows as they are now,
 and writes them to a work table of its own partitioned by batch, which cuts lineage
 and lets each step read only its own batch. Each
-merged batch then re-ranks only the keys it touches and commits a new snapshot
-tagged with the batch date once complete, so a stopped run restarts after the
-last merged batch.
+merged batch then commits a new snapshot, which holds only what the batch brought while
+that is little beside the table, and is tagged with the batch date once complete. So a
+stopped run restarts after the last merged batch.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from feedcurator.functions.rules import stamp_ingest_time
 from feedcurator.operators.dedup import latest_per_key
-from feedcurator.operators.history import merge_touched
 from feedcurator.operators.joins import hot_keys
 from feedcurator.operators.validation import CLEAN, classify_rows, gate_stats
 from feedcurator.sinks.snapshots import SnapshotStore, path_exists
@@ -86,7 +85,7 @@ def sequential_backfill(
                 rows = rows.select(*raw.columns)
             else:  # this run found no clean row in the batch
                 rows = spark.createDataFrame([], raw.schema)
-            current = store.commit_merge(*merge_touched(store.read(current), rows, spec))
+            current = store.merge(rows)
             store.tag(current, batch)
         statuses.append((batch, MERGED_STATUS))
     status = spark.createDataFrame(statuses, f"{spec.batch} string, status string")

@@ -104,6 +104,22 @@ def test_backfill_equals_one_merge_and_restarts(spark, data_dir, scratch):
     assert bag(again.table) == bag(one) and len(store.versions()) == versions
 
 
+def test_backfill_writes_in_proportion_to_its_batches(spark, scratch):
+    columns = "party_key string, source_updated_at timestamp, name string, dob date, country string, is_deleted boolean, ingested_at timestamp"
+    at = lambda day: dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
+    hist = spark.createDataFrame([(f"p{i}", at(1), "n", None, "DE", False, at(1)) for i in range(2000)], columns)
+    # The third day brings an older version of p1, and later days make the changes outgrow the table.
+    keys = {2: ["p1"], 3: ["p1", "q"], 4: [f"r{i}" for i in range(4000)], 5: ["q"], 6: ["p1"]}
+    rows = [(key, at(1 if (day, key) == (3, "p1") else day), f"n{day}", None, "", day == 6, at(day), f"2025-01-0{day}", "f") for day in keys for key in keys[day]]
+    raw = spark.createDataFrame(rows, f"{columns}, batch_date string, source_file string")
+    store = SnapshotStore(spark, f"{scratch}/small-steps")
+    run = backfill.sequential_backfill(spark, raw, hist, store)
+    assert bag(run.table) == bag(merge_current(hist, raw)) == bag(store.read_latest())
+    stored = [spark.read.parquet(store.path_of(version)).count() for version in store.versions()]
+    assert stored == [2000, 1, 2, 4000, 6001, 1]
+    assert bag(store.read(store.path_of(3))) == bag(merge_current(hist, raw.where("batch_date <= '2025-01-03'")))
+
+
 def test_resumed_backfill_merges_batches_that_landed_since(spark, data_dir, scratch):
     raw = read_table(spark, f"{data_dir}/sf0.01", "party_deltas")
     hist = read_table(spark, f"{data_dir}/sf0.01", "party_curated")
